@@ -587,3 +587,101 @@ def monthly_scorecard(spark: SparkSession, lake_dir: str) -> DataFrame:
         read_table(spark, lake_dir, "quarantine_events"),
         _current_gold(spark, lake_dir),
     )
+
+
+MONTHLY_SCORECARD_SQL = f"""
+WITH {CURRENT_GOLD_SQL},
+s AS (SELECT year, month, count(*) AS v, sum(price) AS all_events FROM silver_events GROUP BY ALL),
+q AS (SELECT year, month, count(*) AS q FROM quarantine_events GROUP BY ALL),
+g AS (SELECT year, month, sum(total_revenue) AS monthly_revenue FROM current_gold GROUP BY ALL),
+k AS (SELECT year, month FROM s UNION SELECT year, month FROM q UNION SELECT year, month FROM g)
+SELECT k.year, k.month,
+       CASE WHEN s.v IS NOT NULL THEN round(s.v::DECIMAL(38, 0) * 100 / (s.v + coalesce(q.q, 0)), 6)::DOUBLE END
+         AS data_health_score,
+       g.monthly_revenue, s.all_events AS monthly_revenue_all_events,
+       CASE WHEN s.all_events <> 0 THEN g.monthly_revenue / s.all_events END AS purchase_share
+FROM k LEFT JOIN s USING (year, month) LEFT JOIN q USING (year, month) LEFT JOIN g USING (year, month)"""
+
+HEALTH_SCORE_DRIFT_SQL = """
+WITH l AS (SELECT year, month, data_health_score AS logged_score FROM dq_results
+           QUALIFY row_number() OVER (PARTITION BY year, month ORDER BY run_timestamp DESC) = 1),
+s AS (SELECT year, month, count(*) AS v FROM silver_events GROUP BY ALL),
+q AS (SELECT year, month, count(*) AS q FROM quarantine_events GROUP BY ALL),
+k AS (SELECT year, month FROM l UNION SELECT year, month FROM s UNION SELECT year, month FROM q),
+j AS (SELECT k.year, k.month, l.logged_score,
+             CASE WHEN s.v IS NOT NULL THEN round(s.v::DECIMAL(38, 0) * 100 / (s.v + coalesce(q.q, 0)), 6)::DOUBLE END
+               AS live_score
+      FROM k LEFT JOIN l USING (year, month) LEFT JOIN s USING (year, month) LEFT JOIN q USING (year, month))
+SELECT year, month, logged_score, live_score, live_score - logged_score AS difference FROM j"""
+
+GOLD_SNAPSHOT_DIFF_SQL = """
+WITH c AS (SELECT *, row_number() OVER (ORDER BY committed_at, snapshot_id) AS seq FROM gold_commits),
+h AS (SELECT h.*, c.committed_at FROM gold_history h JOIN c USING (snapshot_id)),
+a AS (SELECT * FROM h WHERE committed_at <= (SELECT committed_at FROM c WHERE seq = 5)
+      QUALIFY row_number() OVER (PARTITION BY event_date, category_code ORDER BY committed_at DESC) = 1),
+b AS (SELECT * FROM h WHERE committed_at <= (SELECT committed_at FROM c WHERE seq = 3)
+      QUALIFY row_number() OVER (PARTITION BY event_date, category_code ORDER BY committed_at DESC) = 1)
+SELECT a.event_date, a.category_code, CASE WHEN b.event_date IS NULL THEN 'inserted' ELSE 'updated' END AS change,
+       b.total_revenue AS revenue_before, a.total_revenue AS revenue_after,
+       b.purchase_count AS count_before, a.purchase_count AS count_after,
+       b.unique_users AS users_before, a.unique_users AS users_after
+FROM a LEFT JOIN b ON a.event_date = b.event_date AND a.category_code = b.category_code
+WHERE b.event_date IS NULL OR a.total_revenue IS DISTINCT FROM b.total_revenue
+   OR a.purchase_count IS DISTINCT FROM b.purchase_count OR a.unique_users IS DISTINCT FROM b.unique_users"""
+
+_NULL_PROFILE_PARTS = [
+    ("event_time", True), ("event_type", True), ("product_id", False), ("category_code", True),
+    ("brand", True), ("price", False), ("user_id", False), ("user_session", True),
+]
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT year, month, '{c}' AS column_name, count(*) AS rows, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    + (f"count(*) FILTER (WHERE {c} = '')" if text else "CAST(NULL AS BIGINT)")
+    + " AS empty_strings FROM raw_events GROUP BY year, month"
+    for c, text in _NULL_PROFILE_PARTS
+)
+
+QUARANTINE_RUN_SUMMARY_SQL = f"""
+SELECT year, month, dq_source_path, dq_job_run_id, dq_timestamp, count(*) AS rows,
+       count(*) FILTER (WHERE (SELECT count(*) FROM {RULE_LABELS_SQL} WHERE strpos(dq_failed_rules, r.rule) > 0) >= 2)
+         AS multi_rule_rows
+FROM quarantine_events GROUP BY ALL"""
+
+SILVER_RECHECK_SQL = f"""
+WITH c AS (
+  SELECT year, month,
+    count(*) FILTER (WHERE user_id IS NULL) AS f1,
+    count(*) FILTER (WHERE NOT coalesce(price >= 0, false)) AS f2,
+    count(*) FILTER (WHERE event_time IS NULL) AS f3,
+    count(*) FILTER (WHERE event_type IS NULL) AS f4,
+    count(*) FILTER (WHERE product_id IS NULL) AS f5,
+    count(*) FILTER (WHERE NOT coalesce(event_type IN ('view', 'cart', 'purchase', 'remove_from_cart'), false)) AS f6
+  FROM silver_events GROUP BY year, month)
+SELECT c.year, c.month, r.rule,
+       CASE r.position WHEN 1 THEN f1 WHEN 2 THEN f2 WHEN 3 THEN f3 WHEN 4 THEN f4 WHEN 5 THEN f5 ELSE f6 END
+         AS failed_count
+FROM c, {RULE_LABELS_SQL}"""
+
+DQ_ROW_OUTCOMES_SQL = f"""
+SELECT *,
+  list_filter([
+    CASE WHEN user_id IS NOT NULL THEN 'IsComplete "user_id"' END,
+    CASE WHEN coalesce(price >= 0, false) THEN 'ColumnValues "price" >= 0' END,
+    CASE WHEN event_time IS NOT NULL THEN 'IsComplete "event_time"' END,
+    CASE WHEN event_type IS NOT NULL THEN 'IsComplete "event_type"' END,
+    CASE WHEN product_id IS NOT NULL THEN 'IsComplete "product_id"' END,
+    CASE WHEN coalesce(event_type IN ('view', 'cart', 'purchase', 'remove_from_cart'), false)
+         THEN 'ColumnValues "event_type" in ["view", "cart", "purchase", "remove_from_cart"]' END
+  ], lambda x: x IS NOT NULL) AS rules_passed,
+  list_filter([
+    CASE WHEN user_id IS NULL THEN 'IsComplete "user_id"' END,
+    CASE WHEN NOT coalesce(price >= 0, false) THEN 'ColumnValues "price" >= 0' END,
+    CASE WHEN event_time IS NULL THEN 'IsComplete "event_time"' END,
+    CASE WHEN event_type IS NULL THEN 'IsComplete "event_type"' END,
+    CASE WHEN product_id IS NULL THEN 'IsComplete "product_id"' END,
+    CASE WHEN NOT coalesce(event_type IN ('view', 'cart', 'purchase', 'remove_from_cart'), false)
+         THEN 'ColumnValues "event_type" in ["view", "cart", "purchase", "remove_from_cart"]' END
+  ], lambda x: x IS NOT NULL) AS rules_failed,
+  []::VARCHAR[] AS rules_skipped,
+  CASE WHEN {RULES_PASS_SQL} THEN 'Passed' ELSE 'Failed' END AS result
+FROM raw_events WHERE year = '2024' AND month = '03'"""

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from lakegate.functions.eventtime import try_event_date
 from lakegate.operators.revenue import category_key, purchases
-from lakegate.schemas import GOLD_COLUMNS, GOLD_KEY, GOLD_SCHEMA
+from lakegate.schemas import GOLD_COLUMNS, GOLD_KEY, GOLD_MEASURES, GOLD_SCHEMA
 from lakegate.streaming.common import batch_folder, read_batches, run_available
 
 PAIR_SCHEMA = T.StructType(
@@ -111,9 +111,8 @@ def daily_revenue_stream(spark: SparkSession, silver: DataFrame, out_root: str,
                 (F.coalesce(F.col("unique_users"), F.lit(0)) + F.coalesce(F.col("new_users"), F.lit(0)))
                 .cast("bigint")
                 .alias("unique_users"),
-                F.coalesce(F.col("year"), F.col("folder.year")).alias("year"),
-                F.coalesce(F.col("month"), F.col("folder.month")).alias("month"),
-            )
+                F.least(F.when(F.col("year").isNotNull(), F.struct("year", "month")), F.col("folder")).alias("folder"),
+            ).select(*GOLD_KEY, *GOLD_MEASURES, F.col("folder.year").alias("year"), F.col("folder.month").alias("month"))
             out.write.mode("overwrite").partitionBy("event_date").parquet(batch_folder(versions_root, batch_id))
         finally:
             batch.unpersist()

@@ -42,6 +42,13 @@ PAIRS = [
         "gold_top_k",
         "gold_top_categories_per_day",
         "gold_silver_reconcile",
+        "monthly_scorecard",
+        "health_score_drift",
+        "gold_snapshot_diff",
+        "column_null_profile",
+        "quarantine_run_summary",
+        "silver_recheck",
+        "dq_row_outcomes",
     ]
 ]
 
