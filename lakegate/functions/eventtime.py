@@ -32,11 +32,9 @@ def try_event_date(event_time: Column | str = "event_time") -> Column:
 
 def event_date(event_time: Column | str = "event_time") -> Column:
     """The date of the first ten characters; raises when they are not a real date."""
-    d = try_event_date(event_time)
     raw = F.coalesce(_col(event_time), F.lit("<null>"))
-    return F.when(d.isNotNull(), d).otherwise(
-        F.raise_error(F.concat(F.lit("event_time has no readable date: "), raw))
-    )
+    failure = F.raise_error(F.concat(F.lit("event_time has no readable date: "), raw)).cast("date")
+    return F.coalesce(try_event_date(event_time), failure)
 
 
 def is_well_formed(event_time: Column | str = "event_time") -> Column:

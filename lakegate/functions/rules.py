@@ -31,10 +31,12 @@ class Rule:
         c = F.col(self.column)
         if self.kind == "complete":
             return c.isNotNull()
+        # ``x IS NOT NULL AND p(x)`` is false, never null, for a null x, and both
+        # parts push down into Parquet scans as filters.
         if self.kind == "at_least":
-            return F.coalesce(c >= F.lit(self.bound), F.lit(False))
+            return c.isNotNull() & (c >= F.lit(self.bound))
         if self.kind == "one_of":
-            return F.coalesce(c.isin(list(self.values)), F.lit(False))
+            return c.isNotNull() & c.isin(list(self.values))
         raise ValueError(f"unknown rule kind {self.kind!r}")
 
     def fails(self) -> Column:
