@@ -27,6 +27,12 @@ CSV_READ_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Reading whole Bronze files: an unquoted empty field is null while a quoted empty
+# field ("") stays an empty string, so files written by the lake's own CSV writer
+# read back exactly.  Spark turns any value equal to ``nullValue`` into null, so
+# it is set to a control character that event text never holds.
+BRONZE_FILE_READ_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "\u001f"}
+
 TEXT_FIELDS_DDL = ", ".join(f"`{c}` string" for c in EVENT_DATA_COLUMNS)
 
 

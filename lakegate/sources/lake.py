@@ -70,9 +70,9 @@ def read_bronze(
     """
     opts = None
     if fmt == "csv":
-        from lakegate.functions.csvline import CSV_READ_OPTIONS
+        from lakegate.functions.csvline import BRONZE_FILE_READ_OPTIONS
 
-        opts = {"header": "true", **CSV_READ_OPTIONS}
+        opts = {"header": "true", **BRONZE_FILE_READ_OPTIONS}
     df = read_partitioned(spark, root, schemas.EVENT_SCHEMA, fmt, opts)
     if year is not None:
         df = read_month(df, year, month)
