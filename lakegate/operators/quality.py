@@ -73,12 +73,16 @@ def quarantine_rows(
     )
 
 
+def rule_count_columns(rules: Sequence[Rule] = SHOP_RULES) -> list[Column]:
+    """Aggregate columns ``total``, ``valid`` and ``failed_<i>`` for each rule."""
+    aggs = [F.count(F.lit(1)).alias("total"), F.count_if(R.all_pass(rules)).alias("valid")]
+    return aggs + [F.count_if(r.fails()).alias(f"failed_{i}") for i, r in enumerate(rules)]
+
+
 def rule_counts(events: DataFrame, by: Sequence[str] = (), rules: Sequence[Rule] = SHOP_RULES) -> DataFrame:
     """One aggregate: ``total``, ``valid`` and ``failed_<i>`` per rule, per group of ``by``."""
     R.check_columns(events.columns, rules)
-    aggs = [F.count(F.lit(1)).alias("total"), F.count_if(R.all_pass(rules)).alias("valid")]
-    aggs += [F.count_if(r.fails()).alias(f"failed_{i}") for i, r in enumerate(rules)]
-    return events.groupBy(*by).agg(*aggs)
+    return events.groupBy(*by).agg(*rule_count_columns(rules))
 
 
 def failure_reason(failed: Column, evaluated: Column) -> Column:

@@ -22,7 +22,7 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -174,22 +174,26 @@ def bronze_to_silver_month(
 ) -> DataFrame:
     """Run the monthly quality job for one Bronze folder and return the run's log rows.
 
-    Raises before writing when the folder has no rows.  Silver's month is
-    replaced by the passing rows (all columns); Quarantine's month by the
-    failing rows with reasons, or emptied when none failed.  The written row
-    counts must add up to the month's total, else the job raises before the
-    log is appended; the log append comes last and marks a finished run.
+    Raises before writing when the folder has no rows (a one-row probe).
+    Silver's month is replaced by the passing rows (all columns), with the
+    per-rule counts observed in the same scan; Quarantine's month by the
+    failing rows with reasons, or emptied when none failed.  The month is thus
+    read twice in all.  The written row counts must add up to the month's
+    total, else the job raises before the log is appended; the log append
+    comes last and marks a finished run.
     """
     run_time = run_time or utc_now_iso()
     source_root = source_root or lake.bronze
     rows = read_month(bronze, year, month)
-    counts = quality.rule_counts(rows, rules=rules).first()
-    total = int(counts["total"])
-    if total == 0:
+    if rows.limit(1).count() == 0:
         raise ValueError(f"no Bronze rows for year={year} month={month}")
-    valid = int(counts["valid"])
-    passed, _ = quality.split(rows, rules)
-    silver_written = replace_month(passed, lake.silver, year, month)
+    # The rule counts are observed while Silver is written: the observation sits
+    # below the pass filter, so it sees every row of the month in the same scan.
+    obs = Observation(f"rules_{year}_{month}")
+    observed = rows.observe(obs, *quality.rule_count_columns(rules))
+    silver_written = replace_month(quality.passed_rows(observed, rules), lake.silver, year, month)
+    counts = obs.get
+    total, valid = int(counts["total"]), int(counts["valid"])
     bad = quality.quarantine_rows(rows, run_time, source_root, job_name, rules)
     quarantined_written = replace_month(
         bad, lake.quarantine, year, month, expected_rows=total - valid, rows_per_file=QUARANTINE_ROWS_PER_FILE
