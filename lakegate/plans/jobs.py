@@ -196,7 +196,7 @@ def bronze_to_silver_month(
     total, valid = int(counts["total"]), int(counts["valid"])
     bad = quality.quarantine_rows(rows, run_time, source_root, job_name, rules)
     quarantined_written = replace_month(
-        bad, lake.quarantine, year, month, expected_rows=total - valid, rows_per_file=QUARANTINE_ROWS_PER_FILE
+        bad, lake.quarantine, year, month, compact=True, rows_per_file=QUARANTINE_ROWS_PER_FILE
     )
     if silver_written + quarantined_written != total or silver_written != valid:
         raise RuntimeError(
@@ -245,8 +245,7 @@ def replace_quarantine_month(
     """Replace one Quarantine month with the folder's failing rows; empty when none failed."""
     rows = read_month(bronze, year, month)
     bad = quality.quarantine_rows(rows, run_time, source_root, job_name, rules)
-    n_bad = quality.failed_rows(rows, rules).count()
-    return replace_month(bad, quarantine_root, year, month, expected_rows=n_bad, rows_per_file=QUARANTINE_ROWS_PER_FILE)
+    return replace_month(bad, quarantine_root, year, month, compact=True, rows_per_file=QUARANTINE_ROWS_PER_FILE)
 
 
 # ---------------------------------------------------------------- Silver -> Gold

@@ -9,8 +9,6 @@ replaces partitions that receive rows).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,31 +17,25 @@ def partition_path(root: str, year: str, month: str) -> str:
     return f"{root.rstrip('/')}/year={year}/month={month}"
 
 
-def _files_for(rows: int | None, rows_per_file: int | None) -> int | None:
-    if rows is None or not rows_per_file:
-        return None
-    return max(1, math.ceil(rows / rows_per_file))
-
-
 def replace_month(
     df: DataFrame,
     root: str,
     year: str,
     month: str,
-    expected_rows: int | None = None,
+    compact: bool = False,
     rows_per_file: int | None = None,
 ) -> int:
     """Replace one month's partition with ``df`` and return the rows written.
 
     ``year`` and ``month`` columns, if present, must hold that month; they are
-    not stored inside the files.  With ``expected_rows`` and
-    ``rows_per_file``, the rows are first spread over just enough tasks to
-    keep the partition to a few files.
+    not stored inside the files.  With ``compact``, rows pass through a
+    rebalance that adaptive execution sizes to its advisory partition size, so
+    a small month becomes a few files and a large one still writes in
+    parallel; no count is needed beforehand.
     """
     data = df.drop("year", "month")
-    files = _files_for(expected_rows, rows_per_file)
-    if files is not None:
-        data = data.repartition(files)
+    if compact:
+        data = data.hint("rebalance")
     obs = Observation(f"rows_{year}_{month}")
     counted = data.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = counted.write.mode("overwrite")
