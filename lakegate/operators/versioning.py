@@ -34,7 +34,12 @@ def committed_history(history: DataFrame, commits: DataFrame) -> DataFrame:
 def ordered_commits(commits: DataFrame) -> DataFrame:
     """Commits with ``seq`` = 1-based position by ``committed_at`` (ties by id)."""
     w = Window.orderBy(F.col("committed_at").asc(), F.col("snapshot_id").asc())
-    return commits.select(F.row_number().over(w).cast("bigint").alias("seq"), "snapshot_id", "committed_at", "operation")
+    return commits.select(
+        F.row_number().over(w).cast("bigint").alias("seq"),
+        "snapshot_id",
+        F.col("committed_at").cast("timestamp").alias("committed_at"),
+        "operation",
+    )
 
 
 def nth_commit(commits: DataFrame, n: int) -> int:
