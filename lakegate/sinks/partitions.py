@@ -1,10 +1,12 @@
 """Writing one (year, month) partition of a Hive-style Parquet table.
 
-Replacing a month writes straight to its ``year=YYYY/month=MM`` folder with
-Spark's overwrite mode, which swaps that folder's files on commit and leaves
-every other month alone.  Writing an empty frame this way leaves the month
-with no rows, which plain dynamic partition overwrite cannot do (it only
-replaces partitions that receive rows).
+Replacing a month uses dynamic partition overwrite: the new files are written
+to a staging folder and swapped in for the month's old files only when the
+whole job commits, so a failed or interrupted job leaves the month as it was,
+and every other month is never touched.  Dynamic overwrite only replaces
+partitions that receive rows, so when the written month turns out empty
+(counted during the write) its folder is then replaced by an empty file with
+the table's schema, which leaves the month with no rows.
 """
 
 from __future__ import annotations
@@ -25,24 +27,27 @@ def replace_month(
     compact: bool = False,
     rows_per_file: int | None = None,
 ) -> int:
-    """Replace one month's partition with ``df`` and return the rows written.
+    """Replace one month's partition of the table at ``root`` with ``df``; return the rows written.
 
-    ``year`` and ``month`` columns, if present, must hold that month; they are
-    not stored inside the files.  With ``compact``, rows pass through a
-    rebalance that adaptive execution sizes to its advisory partition size, so
-    a small month becomes a few files and a large one still writes in
-    parallel; no count is needed beforehand.
+    ``df`` holds that month's rows (its ``year`` and ``month`` columns are set
+    to the month).  With ``compact``, rows pass through a rebalance that
+    adaptive execution sizes to its advisory partition size, so a small month
+    becomes a few files and a large one still writes in parallel.
     """
-    data = df.drop("year", "month")
+    data = df.withColumns({"year": F.lit(year), "month": F.lit(month)})
     if compact:
         data = data.hint("rebalance")
     obs = Observation(f"rows_{year}_{month}")
     counted = data.observe(obs, F.count(F.lit(1)).alias("rows"))
-    writer = counted.write.mode("overwrite")
+    writer = counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(partition_path(root, year, month))
-    return int(obs.get["rows"])
+    writer.parquet(root)
+    rows = int(obs.get["rows"])
+    if rows == 0:
+        empty = df.sparkSession.createDataFrame([], df.drop("year", "month").schema)
+        empty.write.mode("overwrite").parquet(partition_path(root, year, month))
+    return rows
 
 
 def append_month(df: DataFrame, root: str, year: str, month: str) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakegate.operators import versioning
 from lakegate.plans import jobs
@@ -190,3 +191,15 @@ def test_month_read_prunes_partitions(spark, tmp_path):
     filters = scan.split("PartitionFilters: [")[1].split("]")[0]
     assert "year" in filters and "month" in filters
     assert df.count() == 10
+
+
+def test_failed_month_write_leaves_the_old_month(spark, tmp_path):
+    lake, bronze = _lake(spark, tmp_path)
+    jobs.bronze_to_silver_month(spark, bronze, lake, "2019", "10", run_time=RUN)
+    silver = jobs.read_silver(spark, lake)
+    out = str(tmp_path / "pub")
+    assert jobs.publish_month(spark, silver, out, "2019", "10").count() == 3
+    broken = silver.withColumn("event_time", F.lit("garbage"))
+    with pytest.raises(Exception, match="event_time"):
+        jobs.publish_month(spark, broken, out, "2019", "10")
+    assert spark.read.parquet(out).where("month = '10'").count() == 3
