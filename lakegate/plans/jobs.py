@@ -88,6 +88,10 @@ class GoldStore:
     def current(self) -> str:
         return f"{self.root.rstrip('/')}/current"
 
+    @property
+    def refresh_log(self) -> str:
+        return f"{self.root.rstrip('/')}/current_refreshed"
+
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partitioned: bool = False) -> DataFrame:
     try:
@@ -286,7 +290,7 @@ def silver_to_gold_month(
        the history under a new random snapshot id.
     3. Append the commit row, after the history write.
     4. Refresh the current table's touched (year, month) partitions from the
-       committed history.
+       committed history (with any left over from an interrupted load).
     Returns the current table.
     """
     source = revenue.daily_revenue(read_month(silver, year, month))
@@ -299,32 +303,42 @@ def silver_to_gold_month(
     changes.write.mode("overwrite").parquet(f"{store.history}/snapshot_id={sid}")
     commit = spark.createDataFrame([(sid, when, "overwrite", year, month)], COMMIT_LOG_SCHEMA)
     commit.write.mode("append").parquet(store.commits)
-    refresh_current(spark, store, touched_snapshot=sid)
+    refresh_current(spark, store)
     return read_current(spark, store)
 
 
-def refresh_current(spark: SparkSession, store: GoldStore, touched_snapshot: int | None = None) -> None:
+REFRESH_LOG_SCHEMA = T.StructType([T.StructField("snapshot_id", T.LongType(), True)])
+
+
+def refresh_current(spark: SparkSession, store: GoldStore, full: bool = False) -> None:
     """Rewrite the current table from committed history.
 
-    With ``touched_snapshot``, only the (year, month) partitions holding that
-    snapshot's rows are rewritten (dynamic partition overwrite); otherwise the
-    whole table is.  The current table is derived, never read here, so it can
+    Only the (year, month) partitions holding rows of snapshots committed
+    since the last refresh are rewritten (dynamic partition overwrite), so a
+    refresh that never ran after a crash is caught up by the next one.  A
+    small refresh log records the snapshots applied.  ``full`` rewrites the
+    whole table.  The current table is derived, never read here, so it can
     always be rebuilt.
     """
-    state = versioning.current_state(read_history(spark, store), read_commits(spark, store))
-    if touched_snapshot is not None:
-        history = read_history(spark, store)
-        touched = history.where(F.col("snapshot_id") == F.lit(touched_snapshot)).select("year", "month").distinct()
-        state = state.join(touched, ["year", "month"], "left_semi")
-        (
-            state.select(*schemas.GOLD_COLUMNS)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(store.current)
-        )
-    else:
-        state.select(*schemas.GOLD_COLUMNS).write.mode("overwrite").partitionBy("year", "month").parquet(store.current)
+    history, commits = read_history(spark, store), read_commits(spark, store)
+    state = versioning.current_state(history, commits).select(*schemas.GOLD_COLUMNS)
+    committed = commits.select("snapshot_id")
+    if full:
+        state.write.mode("overwrite").partitionBy("year", "month").parquet(store.current)
+        committed.write.mode("overwrite").parquet(store.refresh_log)
+        return
+    applied = _read_or_empty(spark, store.refresh_log, REFRESH_LOG_SCHEMA)
+    pending = committed.join(applied, "snapshot_id", "left_anti")
+    touched = history.join(pending, "snapshot_id", "left_semi").select("year", "month").distinct()
+    (
+        state.join(touched, ["year", "month"], "left_semi")
+        .select(*schemas.GOLD_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "month")
+        .parquet(store.current)
+    )
+    pending.write.mode("append").parquet(store.refresh_log)
 
 
 def seed_gold(spark: SparkSession, history: DataFrame, commits: DataFrame, store: GoldStore) -> None:
@@ -336,7 +350,7 @@ def seed_gold(spark: SparkSession, history: DataFrame, commits: DataFrame, store
         "snapshot_id", "committed_at", "operation", F.lit(None).cast("string").alias("source_year"),
         F.lit(None).cast("string").alias("source_month"),
     ).write.mode("errorifexists").parquet(store.commits)
-    refresh_current(spark, store)
+    refresh_current(spark, store, full=True)
 
 
 def rebuild_current(spark: SparkSession, history: DataFrame, commits: DataFrame, current_root: str) -> DataFrame:

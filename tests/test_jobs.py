@@ -203,3 +203,25 @@ def test_failed_month_write_leaves_the_old_month(spark, tmp_path):
     with pytest.raises(Exception, match="event_time"):
         jobs.publish_month(spark, broken, out, "2019", "10")
     assert spark.read.parquet(out).where("month = '10'").count() == 3
+
+
+def test_next_load_catches_up_a_missed_refresh(spark, tmp_path):
+    lake, bronze = _lake(spark, tmp_path)
+    store = jobs.GoldStore(lake.gold)
+    for m in ("10", "11"):
+        jobs.bronze_to_silver_month(spark, bronze, lake, "2019", m, run_time=f"{RUN}-{m}")
+    jobs.silver_to_gold_month(spark, jobs.read_silver(spark, lake), store, "2019", "10")
+    # A load whose refresh never ran: history and commit written, current table not updated.
+    from lakegate.operators import revenue
+    from lakegate.schemas import GOLD_COLUMNS
+
+    nov = revenue.daily_revenue(jobs.read_silver(spark, lake).where("month = '11'")).select(*GOLD_COLUMNS)
+    nov.write.parquet(f"{store.history}/snapshot_id=77")
+    import datetime as _dt
+
+    spark.createDataFrame([(77, _dt.datetime(2030, 1, 1), "overwrite", "2019", "11")], jobs.COMMIT_LOG_SCHEMA).write.mode(
+        "append"
+    ).parquet(store.commits)
+    assert jobs.read_current(spark, store).where("month = '11'").count() == 0
+    jobs.silver_to_gold_month(spark, jobs.read_silver(spark, lake), store, "2019", "10")
+    assert FX.gold_rows(jobs.read_current(spark, store)) == FX.GOLD_AFTER_TWO_LOADS
