@@ -32,6 +32,25 @@ def build_session(master: str | None = None, app: str = "lakegate", conf: dict[s
     return b.getOrCreate()
 
 
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings sized to the bytes a job reads and the cores it runs on.
+
+    Shuffles start with enough partitions for each to hold about
+    ``target_partition_bytes`` of input (at least three per core) and adaptive
+    execution coalesces the small ones and splits skewed ones; scans read
+    splits of the same size.  Pass the result to ``build_session`` or
+    ``spark-submit --conf``.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names; raises when none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
