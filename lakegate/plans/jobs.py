@@ -22,7 +22,7 @@ import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -368,9 +368,61 @@ def _months(df: DataFrame) -> list[tuple[str, str]]:
 def rebuild_gold(spark: SparkSession, silver: DataFrame, store: GoldStore) -> DataFrame:
     """Rebuild Gold from every Silver month, oldest first, into an empty store.
 
-    Raises when the store already holds history, so an old history is never
-    extended; rebuild into a new location and switch readers to it.
+    The result is what loading the months one by one would give, with one
+    committed snapshot per month, but it is computed in one pass: the daily
+    revenue of all months comes from one aggregate over Silver, and per Gold
+    key a window over its months (one row per month, so never large) finds
+    the months where the key is new or its measures change.  Those rows are
+    that month's snapshot; a changed key keeps the year and month of its first
+    row.  Raises when the store already holds commits, so an old history is
+    never extended; rebuild into a new location and switch readers to it.
     """
+    if read_commits(spark, store).limit(1).count() > 0:
+        raise ValueError(f"Gold store {store.root} is not empty")
+    months = _months(silver)
+    if not months:
+        return read_current(spark, store)
+    start = _next_commit_time(read_commits(spark, store), None)
+    plan = [
+        (y, m, secrets.randbits(63), start + dt.timedelta(milliseconds=i), "overwrite", y, m)
+        for i, (y, m) in enumerate(months)
+    ]
+    loads = spark.createDataFrame(
+        plan,
+        "l_year string, l_month string, snapshot_id bigint, committed_at timestamp, operation string, "
+        "source_year string, source_month string",
+    )
+    daily = revenue.daily_revenue(silver)
+    by_key = Window.partitionBy(*schemas.GOLD_KEY).orderBy("year", "month")
+    ordered = daily.select(
+        *schemas.GOLD_COLUMNS,
+        F.first("year").over(by_key).alias("first_year"),
+        F.first("month").over(by_key).alias("first_month"),
+        *[F.lag(c).over(by_key).alias(f"prev_{c}") for c in schemas.GOLD_MEASURES],
+        F.lag("year").over(by_key).alias("prev_year"),
+    )
+    changed = F.col("prev_year").isNull()
+    for c in schemas.GOLD_MEASURES:
+        changed = changed | ~F.col(c).eqNullSafe(F.col(f"prev_{c}"))
+    rows = ordered.where(changed).join(
+        loads.select("l_year", "l_month", "snapshot_id"),
+        (F.col("year") == F.col("l_year")) & (F.col("month") == F.col("l_month")),
+    )
+    check_allow_list(schemas.GOLD_COLUMNS)
+    rows.select(
+        *schemas.GOLD_KEY,
+        *schemas.GOLD_MEASURES,
+        F.col("first_year").alias("year"),
+        F.col("first_month").alias("month"),
+        "snapshot_id",
+    ).write.mode("errorifexists").partitionBy("snapshot_id").parquet(store.history)
+    loads.select(*COMMIT_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(store.commits)
+    refresh_current(spark, store, full=True)
+    return read_current(spark, store)
+
+
+def rebuild_gold_by_loads(spark: SparkSession, silver: DataFrame, store: GoldStore) -> DataFrame:
+    """Rebuild Gold by running the monthly Gold load for each Silver month in turn."""
     if read_commits(spark, store).limit(1).count() > 0:
         raise ValueError(f"Gold store {store.root} is not empty")
     for year, month in _months(silver):

@@ -225,3 +225,23 @@ def test_next_load_catches_up_a_missed_refresh(spark, tmp_path):
     assert jobs.read_current(spark, store).where("month = '11'").count() == 0
     jobs.silver_to_gold_month(spark, jobs.read_silver(spark, lake), store, "2019", "10")
     assert FX.gold_rows(jobs.read_current(spark, store)) == FX.GOLD_AFTER_TWO_LOADS
+
+
+def test_one_pass_rebuild_writes_the_same_history_as_monthly_loads(spark, tmp_path):
+    late = ("2019-10-31 22:00:00 UTC", "purchase", 1, "phone", "acme", 7.0, 9, "s19", "2019", "11")
+    same = ("2019-10-01 12:00:00 UTC", "purchase", 4, "unknown", "acme", 0.0, 3, "s20", "2019", "12")
+    lake, bronze = _lake(spark, tmp_path, FX.ROWS + [late, same])
+    for m in ("10", "11", "12"):
+        jobs.bronze_to_silver_month(spark, bronze, lake, "2019", m, run_time=f"{RUN}-{m}")
+    silver = jobs.read_silver(spark, lake)
+    a, b = jobs.GoldStore(str(tmp_path / "a")), jobs.GoldStore(str(tmp_path / "b"))
+    assert FX.gold_rows(jobs.rebuild_gold(spark, silver, a)) == FX.gold_rows(jobs.rebuild_gold_by_loads(spark, silver, b))
+
+    def snapshots(store):
+        c = jobs.read_commits(spark, store)
+        h = jobs.read_history(spark, store).join(versioning.ordered_commits(c), "snapshot_id")
+        return sorted((r.seq, str(r.event_date), r.category_code, r.total_revenue, r.purchase_count, r.unique_users,
+                       r.year, r.month) for r in h.collect())
+
+    assert snapshots(a) == snapshots(b)
+    assert jobs.read_commits(spark, a).count() == 3
