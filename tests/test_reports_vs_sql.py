@@ -1,4 +1,4 @@
-"""Each report query agrees with its reference SQL, run by DuckDB over the same tables."""
+"""Each report query agrees with the SQL statement kept beside it, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
