@@ -28,12 +28,13 @@ def spark():
         "lakegate-tests",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": f"{scratch}/checkpoints",
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.driver.memory": "8g",
         },
     )
     s.sparkContext.setLogLevel("ERROR")
+    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
+        s.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield s
     s.stop()
 
