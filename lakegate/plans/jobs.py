@@ -93,12 +93,23 @@ class GoldStore:
         return f"{self.root.rstrip('/')}/current_refreshed"
 
 
+def _is_missing_path(e: AnalysisException) -> bool:
+    return (e.getCondition() or "") == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(e)
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partitioned: bool = False) -> DataFrame:
+    """The table at ``path``, or an empty frame when nothing has been written there yet.
+
+    Only a missing path counts as empty; any other error (a wrong schema, an
+    unreadable file) is raised, so a damaged table is never mistaken for a new one.
+    """
     try:
         if partitioned:
             return read_partitioned(spark, path, schema)
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not _is_missing_path(e):
+            raise
         return spark.createDataFrame([], schema)
 
 
