@@ -76,3 +76,18 @@ def test_csv_file_stream_reads_each_file_once(spark, tmp_path):
     assert rows.count() == first + 2
     assert rows.groupBy("file_path", "line_no").count().where("count > 1").count() == 0
     assert ingest.read_malformed(spark, out).count() == 2
+
+
+def test_streamed_silver_feeds_the_gold_load(spark, tmp_path):
+    from lakegate.plans import jobs
+    from lakegate.schemas import EVENT_SCHEMA
+    from lakegate.sources.lake import read_partitioned
+
+    src = _landing(spark, tmp_path)
+    out = str(tmp_path / "gate")
+    SQ.quality_gate(event_stream(spark, src, 2), f"{out}/s", f"{out}/q", f"{out}/ck", "t", "r", "j")
+    silver = read_partitioned(spark, f"{out}/s", EVENT_SCHEMA)
+    store = jobs.GoldStore(str(tmp_path / "gold"))
+    for m in ("10", "11"):
+        jobs.silver_to_gold_month(spark, silver, store, "2019", m)
+    assert FX.gold_rows(jobs.read_current(spark, store)) == FX.GOLD_AFTER_TWO_LOADS
