@@ -488,3 +488,45 @@ def publish_month(
 def bronze_month(spark: SparkSession, bronze_root: str, year: str, month: str, fmt: str = "parquet") -> DataFrame:
     """One Bronze folder read by its partition path only."""
     return read_bronze(spark, bronze_root, fmt, year, month)
+
+
+def month_file_count(spark: SparkSession, root: str, year: str, month: str) -> int:
+    """Parquet files in one month's folder, from a listing (file contents are not read)."""
+    from lakegate.sinks.partitions import partition_path
+
+    files = (
+        spark.read.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("pathGlobFilter", "*.parquet")
+        .option("recursiveFileLookup", "true")
+        .load(partition_path(root, year, month))
+    )
+    return files.select("path").count()
+
+
+def compact_month(
+    spark: SparkSession,
+    root: str,
+    schema: T.StructType,
+    year: str,
+    month: str,
+    staging_root: str,
+    rows_per_file: int | None = None,
+) -> DataFrame:
+    """Rewrite one month of a ``year=/month=`` table into fewer, adaptively sized files.
+
+    The month is first copied to ``staging_root`` (a shared folder), which
+    cuts the lineage, so the replace reads the copy rather than the files it
+    overwrites.  The rows are unchanged; the replace is the failure-safe month
+    overwrite.  Returns one row: year, month, rows, files before and after.
+    """
+    before_files = month_file_count(spark, root, year, month)
+    month_rows = read_month(read_partitioned(spark, root, schema), year, month)
+    month_rows.write.mode("errorifexists").parquet(staging_root)
+    copy = spark.read.schema(schema).parquet(staging_root)
+    rows = replace_month(copy, root, year, month, compact=True, rows_per_file=rows_per_file)
+    after_files = month_file_count(spark, root, year, month)
+    return spark.createDataFrame(
+        [(year, month, rows, before_files, after_files)],
+        "year string, month string, rows bigint, files_before bigint, files_after bigint",
+    )

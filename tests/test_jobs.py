@@ -245,3 +245,18 @@ def test_one_pass_rebuild_writes_the_same_history_as_monthly_loads(spark, tmp_pa
 
     assert snapshots(a) == snapshots(b)
     assert jobs.read_commits(spark, a).count() == 3
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
+    from lakegate.schemas import EVENT_SCHEMA
+
+    lake, bronze = _lake(spark, tmp_path)
+    rows = bronze.unionByName(bronze)
+    from lakegate.sinks.partitions import replace_month
+
+    replace_month(rows.where("month = '10'").repartition(6), lake.silver, "2019", "10")
+    replace_month(rows.where("month = '11'").repartition(6), lake.silver, "2019", "11")
+    snapshot = sorted(map(repr, jobs.read_silver(spark, lake).collect()))
+    out = jobs.compact_month(spark, lake.silver, EVENT_SCHEMA, "2019", "10", str(tmp_path / "staged")).first()
+    assert out.rows == 16 and out.files_before > out.files_after >= 1
+    assert sorted(map(repr, jobs.read_silver(spark, lake).collect())) == snapshot
