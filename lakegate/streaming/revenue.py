@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from lakegate.functions.eventtime import try_event_date
 from lakegate.operators.revenue import category_key, purchases
 from lakegate.schemas import GOLD_COLUMNS, GOLD_KEY, GOLD_MEASURES, GOLD_SCHEMA
-from lakegate.streaming.common import batch_folder, read_batches, run_available
+from lakegate.streaming.common import batch_folder, run_available
 
 PAIR_SCHEMA = T.StructType(
     [
