@@ -5,14 +5,15 @@
   outcomes to the log.
 * ``silver_to_gold_month``: roll one Silver month up to daily revenue and
   upsert it into versioned Gold as a new committed snapshot.
-* ``monthly_backfill`` and ``rebuild_gold``: run those loads month by month.
+* ``monthly_backfill``: run both for every Bronze month not yet in Gold.
+* ``rebuild_gold``: rebuild Gold's whole history from Silver in one pass.
 * ``publish_month``: publish daily revenue through a column allow-list.
+* ``compact_month``: rewrite one month of a table into fewer files.
 
 A lake is a root folder with one sub-folder per table (``LakeLayout``).  Every
 job reads only the month it loads; writes replace whole month partitions, so
-a rerun gives the same rows.  The rule counts, the empty-month guard and the
-reconciliation totals come from one aggregate over the month, so the month is
-scanned once for the numbers and once per output.
+a rerun gives the same rows.  The quality job observes its rule counts while
+it writes Silver, so the month is scanned once per output.
 """
 
 from __future__ import annotations
