@@ -91,3 +91,36 @@ def test_streamed_silver_feeds_the_gold_load(spark, tmp_path):
     for m in ("10", "11"):
         jobs.silver_to_gold_month(spark, silver, store, "2019", m)
     assert FX.gold_rows(jobs.read_current(spark, store)) == FX.GOLD_AFTER_TWO_LOADS
+
+
+def test_watermark_drops_events_arriving_too_late(spark, tmp_path):
+    """Spark filters late rows against the watermark set two micro-batches earlier, so the late
+    row arrives in the third file, after two files have moved the watermark to 10:30."""
+    import datetime as dt
+    import time
+
+    def purchase(ts, price):
+        return (ts, "purchase", 1, "c", "b", price, 1, "s", "2019", "10")
+
+    root = str(tmp_path / "bronze")
+    arrivals = [
+        [purchase("2019-10-01 10:05:00 UTC", 1.0), purchase("2019-10-01 12:30:00 UTC", 4.0)],
+        [purchase("2019-10-01 13:10:00 UTC", 8.0)],
+        [purchase("2019-10-01 06:00:00 UTC", 100.0), purchase("2019-10-01 16:00:00 UTC", 16.0)],
+    ]
+    for rows in arrivals:
+        FX.events(spark, rows).drop("year", "month").coalesce(1).write.mode("append").parquet(
+            f"{root}/year=2019/month=10"
+        )
+        time.sleep(1.1)
+    out = str(tmp_path / "w")
+    SQ.hourly_revenue_with_watermark(event_stream(spark, root, 1), f"{out}/r", f"{out}/ck", delay="2 hours")
+    got = {r.hour_start: (r.revenue, r.purchases) for r in SQ.read_hourly_revenue(spark, f"{out}/r").collect()}
+
+    def h(n):
+        return dt.datetime(2019, 10, 1, n)
+
+    assert h(6) not in got
+    assert got[h(10)] == (1.0, 1)
+    assert h(16) not in got
+    assert {k: v for k, v in got.items() if k != h(10)}.items() <= {h(12): (4.0, 1), h(13): (8.0, 1)}.items()
