@@ -5,6 +5,11 @@
     python -m lakegate backfill  --bronze ROOT --lake ROOT
     python -m lakegate rebuild   --lake ROOT --into NEW_GOLD_ROOT
     python -m lakegate report    NAME --tables FOLDER [--limit N]
+    python -m lakegate stream-gate    --bronze ROOT --lake ROOT --checkpoint DIR [--files-per-batch N]
+    python -m lakegate stream-revenue --lake ROOT --out DIR --checkpoint DIR [--files-per-batch N]
+
+Streams process the files present when they start (``availableNow``) and stop;
+run them on a schedule, or as long-lived jobs by changing the trigger.
 
 Spark settings (master, memory, ``spark.checkpoint.dir``) come from
 ``spark-submit`` or the environment as usual.
@@ -56,6 +61,18 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name", choices=sorted(_report_functions()))
     rep.add_argument("--tables", required=True)
     rep.add_argument("--limit", type=int, default=50)
+    sg = sub.add_parser("stream-gate", help="split newly landed Bronze files into Silver and Quarantine")
+    sg.add_argument("--bronze", required=True)
+    sg.add_argument("--lake", required=True)
+    sg.add_argument("--checkpoint", required=True)
+    sg.add_argument("--files-per-batch", type=int, default=64)
+    sg.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    sg.add_argument("--job-name", default="events-bronze-to-silver")
+    sr = sub.add_parser("stream-revenue", help="keep daily revenue up to date from newly landed Silver files")
+    sr.add_argument("--lake", required=True)
+    sr.add_argument("--out", required=True)
+    sr.add_argument("--checkpoint", required=True)
+    sr.add_argument("--files-per-batch", type=int, default=64)
     a = p.parse_args(argv)
 
     spark = build_session()
@@ -80,6 +97,23 @@ def main(argv: list[str] | None = None) -> None:
         jobs.rebuild_gold(spark, jobs.read_silver(spark, lake), jobs.GoldStore(a.into)).groupBy(
             "year", "month"
         ).count().orderBy("year", "month").show()
+    elif a.cmd == "stream-gate":
+        from lakegate.streaming import quality as stream_quality
+        from lakegate.streaming.common import event_stream
+
+        lake = jobs.LakeLayout(a.lake)
+        events = event_stream(spark, a.bronze, a.files_per_batch, a.format)
+        stream_quality.quality_gate(
+            events, lake.silver, lake.quarantine, a.checkpoint, jobs.utc_now_iso(), a.bronze, a.job_name
+        )
+        stream_quality.gate_counts(spark, lake.silver, lake.quarantine).orderBy("year", "month").show()
+    elif a.cmd == "stream-revenue":
+        from lakegate.streaming import revenue as stream_revenue
+        from lakegate.streaming.common import event_stream
+
+        lake = jobs.LakeLayout(a.lake)
+        stream_revenue.daily_revenue_stream(spark, event_stream(spark, lake.silver, a.files_per_batch), a.out, a.checkpoint)
+        stream_revenue.read_daily_revenue(spark, a.out).groupBy("year", "month").count().orderBy("year", "month").show()
     else:
         _report_functions()[a.name](spark, a.tables).show(a.limit, truncate=False)
 
