@@ -359,7 +359,10 @@ def seed_gold(spark: SparkSession, history: DataFrame, commits: DataFrame, store
         store.history
     )
     commits.select(
-        "snapshot_id", "committed_at", "operation", F.lit(None).cast("string").alias("source_year"),
+        "snapshot_id",
+        F.col("committed_at").cast("timestamp").alias("committed_at"),
+        "operation",
+        F.lit(None).cast("string").alias("source_year"),
         F.lit(None).cast("string").alias("source_month"),
     ).write.mode("errorifexists").parquet(store.commits)
     refresh_current(spark, store, full=True)
