@@ -79,9 +79,10 @@ def main(argv: list[str] | None = None) -> None:
     if a.cmd == "quality":
         lake = jobs.LakeLayout(a.lake)
         bronze = read_bronze(spark, a.bronze, a.format)
-        jobs.bronze_to_silver_month(spark, bronze, lake, a.year, a.month, job_name=a.job_name, source_root=a.bronze).show(
-            truncate=False
-        )
+        jobs.bronze_to_silver_month(
+            spark, bronze, lake, a.year, a.month, job_name=a.job_name, source_root=a.bronze,
+            persist_month=a.format == "csv",
+        ).show(truncate=False)
     elif a.cmd == "gold":
         lake = jobs.LakeLayout(a.lake)
         store = jobs.GoldStore(lake.gold)

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 
 from lakegate import schemas
@@ -187,9 +188,15 @@ def bronze_to_silver_month(
     job_name: str = "events-bronze-to-silver",
     source_root: str | None = None,
     rules: Sequence[Rule] = SHOP_RULES,
+    persist_month: bool = False,
 ) -> DataFrame:
     """Run the monthly quality job for one Bronze folder and return the run's log rows.
 
+    With ``persist_month`` (worth it for gzip CSV Bronze, whose parsing is the
+    cost), the month is kept on executors' disks between the two writes, so it
+    is read and parsed once; a lost executor's blocks are recomputed from the
+    files.
+
     Raises before writing when the folder has no rows (a one-row probe).
     Silver's month is replaced by the passing rows (all columns), with the
     per-rule counts observed in the same scan; Quarantine's month by the
@@ -203,6 +210,26 @@ def bronze_to_silver_month(
     rows = read_month(bronze, year, month)
     if rows.limit(1).count() == 0:
         raise ValueError(f"no Bronze rows for year={year} month={month}")
+    if persist_month:
+        rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _check_month(spark, rows, lake, year, month, run_time, job_name, source_root, rules)
+    finally:
+        if persist_month:
+            rows.unpersist()
+
+
+def _check_month(
+    spark: SparkSession,
+    rows: DataFrame,
+    lake: LakeLayout,
+    year: str,
+    month: str,
+    run_time: str,
+    job_name: str,
+    source_root: str,
+    rules: Sequence[Rule],
+) -> DataFrame:
     # The rule counts are observed while Silver is written: the observation sits
     # below the pass filter, so it sees every row of the month in the same scan.
     obs = Observation(f"rules_{year}_{month}")

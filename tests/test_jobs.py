@@ -260,3 +260,16 @@ def test_compaction_keeps_rows_and_reduces_files(spark, tmp_path):
     out = jobs.compact_month(spark, lake.silver, EVENT_SCHEMA, "2019", "10", str(tmp_path / "staged")).first()
     assert out.rows == 16 and out.files_before > out.files_after >= 1
     assert sorted(map(repr, jobs.read_silver(spark, lake).collect())) == snapshot
+
+
+def test_quality_job_on_gzip_csv_bronze_with_persisted_month(spark, tmp_path):
+    from lakegate.sinks import csv_pieces
+
+    root = str(tmp_path / "csv")
+    csv_pieces.write_pieces(FX.events(spark), root, 4)
+    bronze = read_bronze(spark, root, "csv")
+    lake = jobs.LakeLayout(str(tmp_path / "lake"))
+    log = jobs.bronze_to_silver_month(spark, bronze, lake, "2019", "11", run_time=RUN, persist_month=True)
+    assert [r.failed_count for r in log.collect()] == [2, 3, 1, 1, 1, 2]
+    assert {r.user_session for r in jobs.read_quarantine(spark, lake).collect()} == set(FX.FAILED)
+    assert {r.user_session for r in jobs.read_silver(spark, lake).collect()} == {"s09", "s10"}

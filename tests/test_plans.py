@@ -63,3 +63,16 @@ def test_revenue_audit_reads_gold_only(spark, sf0001):
     files = " ".join(df.inputFiles())
     assert "gold_history" in files and "gold_commits" in files
     assert "silver_events" not in files and "raw_events" not in files
+
+
+def test_distinct_buyers_first_shuffle_includes_the_buyer(spark, sf0001):
+    plan = _plan(reports.gold_daily_revenue(spark, sf0001))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("user_id" in line for line in exchanges), exchanges
+    assert any("user_id" not in line and "event_date" in line for line in exchanges), exchanges
+
+
+def test_counts_combine_before_the_shuffle(spark, sf0001):
+    plan = _plan(reports.dq_reconcile(spark, sf0001))
+    assert "partial_count" in plan
+    assert plan.index("Exchange") < plan.rindex("partial_count")
