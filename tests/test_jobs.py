@@ -273,3 +273,12 @@ def test_quality_job_on_gzip_csv_bronze_with_persisted_month(spark, tmp_path):
     assert [r.failed_count for r in log.collect()] == [2, 3, 1, 1, 1, 2]
     assert {r.user_session for r in jobs.read_quarantine(spark, lake).collect()} == set(FX.FAILED)
     assert {r.user_session for r in jobs.read_silver(spark, lake).collect()} == {"s09", "s10"}
+
+
+def test_file_manifest_counts_rows_per_file(spark, tmp_path):
+    from lakegate.sources.lake import file_manifest
+
+    lake, bronze = _lake(spark, tmp_path)
+    rows = [(r.month, r.rows) for r in file_manifest(bronze).collect()]
+    assert {m for m, _ in rows} == {"10", "11"}
+    assert sum(n for m, n in rows if m == "11") == 10
