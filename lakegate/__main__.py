@@ -5,6 +5,7 @@
     python -m lakegate backfill  --bronze ROOT --lake ROOT
     python -m lakegate rebuild   --lake ROOT --into NEW_GOLD_ROOT
     python -m lakegate report    NAME --tables FOLDER [--limit N]
+    python -m lakegate views     --lake ROOT
     python -m lakegate stream-gate    --bronze ROOT --lake ROOT --checkpoint DIR [--files-per-batch N]
     python -m lakegate stream-revenue --lake ROOT --out DIR --checkpoint DIR [--files-per-batch N]
 
@@ -61,6 +62,8 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("name", choices=sorted(_report_functions()))
     rep.add_argument("--tables", required=True)
     rep.add_argument("--limit", type=int, default=50)
+    v = sub.add_parser("views", help="register the reporting views over a lake and show them")
+    v.add_argument("--lake", required=True)
     sg = sub.add_parser("stream-gate", help="split newly landed Bronze files into Silver and Quarantine")
     sg.add_argument("--bronze", required=True)
     sg.add_argument("--lake", required=True)
@@ -98,6 +101,13 @@ def main(argv: list[str] | None = None) -> None:
         jobs.rebuild_gold(spark, jobs.read_silver(spark, lake), jobs.GoldStore(a.into)).groupBy(
             "year", "month"
         ).count().orderBy("year", "month").show()
+    elif a.cmd == "views":
+        lake = jobs.LakeLayout(a.lake)
+        views.create_reporting_views(
+            spark, views.store_locations(lake.silver, lake.quarantine, jobs.GoldStore(lake.gold).current)
+        )
+        for name in views.REPORTING_VIEWS:
+            spark.table(name).orderBy("year", "month").show(truncate=False)
     elif a.cmd == "stream-gate":
         from lakegate.streaming import quality as stream_quality
         from lakegate.streaming.common import event_stream
