@@ -118,6 +118,7 @@ def test_late_purchase_updates_earlier_month_key_and_keeps_its_month(spark, tmp_
 
 
 def test_unreadable_purchase_date_stops_gold_load(spark, tmp_path):
+    # A deliberately corrupted event time, made up for this test.
     bad = [("garbage",) + r[1:] if r[7] == "s09" else r for r in FX.ROWS]
     lake, bronze = _lake(spark, tmp_path, bad)
     store = jobs.GoldStore(lake.gold)
@@ -199,6 +200,7 @@ def test_failed_month_write_leaves_the_old_month(spark, tmp_path):
     silver = jobs.read_silver(spark, lake)
     out = str(tmp_path / "pub")
     assert jobs.publish_month(spark, silver, out, "2019", "10").count() == 3
+    # Deliberately corrupted event times, made up for this test.
     broken = silver.withColumn("event_time", F.lit("garbage"))
     with pytest.raises(Exception, match="event_time"):
         jobs.publish_month(spark, broken, out, "2019", "10")

@@ -89,6 +89,7 @@ def test_raw_profile_empty_input_gives_null_counts(spark):
 
 def test_recheck_flags_stored_text_that_disagrees(spark):
     q = quality.quarantine_rows(FX.events(spark), "t", "r", "j")
+    # Stored rule lists deliberately cut short, made up for this test.
     tampered = q.withColumn("dq_failed_rules", q.dq_failed_rules.substr(1, 3))
     assert quality.recheck_quarantine(q).count() == 0
     assert quality.recheck_quarantine(tampered).count() == 8
