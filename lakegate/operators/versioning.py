@@ -42,12 +42,22 @@ def ordered_commits(commits: DataFrame) -> DataFrame:
     )
 
 
+def commit_log(commits: DataFrame) -> list[tuple[int, dt.datetime]]:
+    """(snapshot_id, committed_at) of every commit, oldest first.
+
+    The commit log holds one row per load, so it is read once to the driver
+    to resolve snapshot ids and positions.
+    """
+    rows = commits.select("snapshot_id", "committed_at").orderBy("committed_at", "snapshot_id").collect()
+    return [(r[0], r[1]) for r in rows]
+
+
 def nth_commit(commits: DataFrame, n: int) -> int:
-    """Snapshot id of the n-th commit by time (1-based); reads at most n commit rows."""
-    rows = commits.orderBy(F.col("committed_at").asc(), F.col("snapshot_id").asc()).select("snapshot_id").take(n)
-    if len(rows) < n:
-        raise ValueError(f"the commit log has only {len(rows)} commits, not {n}")
-    return rows[n - 1][0]
+    """Snapshot id of the n-th commit by time (1-based)."""
+    log = commit_log(commits)
+    if len(log) < n:
+        raise ValueError(f"the commit log has only {len(log)} commits, not {n}")
+    return log[n - 1][0]
 
 
 def commit_time(commits: DataFrame, snapshot_id: int) -> dt.datetime:
@@ -58,6 +68,18 @@ def commit_time(commits: DataFrame, snapshot_id: int) -> dt.datetime:
     return rows[0][0]
 
 
+def resolve_commit(log: list[tuple[int, dt.datetime]], snapshot_id: int | None, n: int) -> tuple[int, dt.datetime]:
+    """The given snapshot, or the n-th commit by time when none is given; raises when it never committed."""
+    if snapshot_id is None:
+        if len(log) < n:
+            raise ValueError(f"the commit log has only {len(log)} commits, not {n}")
+        return log[n - 1]
+    for sid, ts in log:
+        if sid == snapshot_id:
+            return sid, ts
+    raise ValueError(f"snapshot {snapshot_id} is not in the commit log")
+
+
 def latest_per_key(rows: DataFrame, order: Column | str = "committed_at") -> DataFrame:
     """Per Gold key, the values of the row with the greatest ``order``."""
     latest = F.max_by(F.struct(*VALUE_COLUMNS), order).alias("v")
@@ -98,9 +120,15 @@ def two_states(history: DataFrame, commits: DataFrame, older: dt.datetime, newer
     )
 
 
-def diff_states(history: DataFrame, commits: DataFrame, older_id: int, newer_id: int) -> DataFrame:
+def diff_states(
+    history: DataFrame,
+    commits: DataFrame,
+    older_id: int,
+    newer_id: int,
+    times: tuple[dt.datetime, dt.datetime] | None = None,
+) -> DataFrame:
     """Keys inserted or updated between two committed snapshots, with before and after measures."""
-    older, newer = commit_time(commits, older_id), commit_time(commits, newer_id)
+    older, newer = times or (commit_time(commits, older_id), commit_time(commits, newer_id))
     if older > newer:
         raise ValueError(f"snapshot {older_id} committed after {newer_id}")
     both = two_states(history, commits, older, newer)

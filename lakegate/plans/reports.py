@@ -458,14 +458,11 @@ SELECT row_number() OVER (ORDER BY committed_at, snapshot_id) AS seq, snapshot_i
 FROM gold_commits"""
 
 
-def _snapshot_or_nth(commits: DataFrame, snapshot_id: int | None, n: int) -> int:
-    return versioning.nth_commit(commits, n) if snapshot_id is None else snapshot_id
-
-
 def gold_as_of(spark: SparkSession, lake_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """The whole Gold table as it stood after a committed load (default: the fourth)."""
     history, commits = read_table(spark, lake_dir, "gold_history"), read_table(spark, lake_dir, "gold_commits")
-    return versioning.snapshot_state(history, commits, _snapshot_or_nth(commits, snapshot_id, 4))
+    _, at = versioning.resolve_commit(versioning.commit_log(commits), snapshot_id, 4)
+    return versioning.state_as_of(history, commits, at)
 
 
 AS_OF_SQL_TEMPLATE = """
@@ -480,8 +477,9 @@ GOLD_AS_OF_SQL = AS_OF_SQL_TEMPLATE.format(n=4) + "\nSELECT * FROM s"
 
 def gold_time_travel(spark: SparkSession, lake_dir: str, snapshot_id: int | None = None) -> DataFrame:
     """Gold rows per month value as Gold stood after an earlier load (default: the second)."""
-    state = gold_as_of(spark, lake_dir, _snapshot_or_nth(read_table(spark, lake_dir, "gold_commits"), snapshot_id, 2))
-    return state.groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
+    history, commits = read_table(spark, lake_dir, "gold_history"), read_table(spark, lake_dir, "gold_commits")
+    _, at = versioning.resolve_commit(versioning.commit_log(commits), snapshot_id, 2)
+    return versioning.state_as_of(history, commits, at).groupBy("month").agg(F.count(F.lit(1)).alias("rows"))
 
 
 GOLD_TIME_TRAVEL_SQL = AS_OF_SQL_TEMPLATE.format(n=2) + "\nSELECT month, count(*) AS rows FROM s GROUP BY month"
@@ -492,9 +490,9 @@ def gold_snapshot_diff(
 ) -> DataFrame:
     """Gold keys inserted or updated between two committed loads (default: the third and fifth)."""
     history, commits = read_table(spark, lake_dir, "gold_history"), read_table(spark, lake_dir, "gold_commits")
-    return versioning.diff_states(
-        history, commits, _snapshot_or_nth(commits, older_id, 3), _snapshot_or_nth(commits, newer_id, 5)
-    )
+    log = versioning.commit_log(commits)
+    (older, older_at), (newer, newer_at) = versioning.resolve_commit(log, older_id, 3), versioning.resolve_commit(log, newer_id, 5)
+    return versioning.diff_states(history, commits, older, newer, (older_at, newer_at))
 
 
 def gold_history_counts(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -108,3 +108,17 @@ def test_property_upsert_matches_python_model(spark, target_rows, source_rows):
     c = versioning.upsert_changes(target, source).first()
     assert (c.inserted, c.updated, c.unchanged) == (changes["inserted"], changes["updated"], changes["unchanged"])
     assert c.untouched == len({(r[0], r[1]) for r in t} - {(r[0], r[1]) for r in s})
+
+
+def test_reports_raise_for_snapshots_that_never_committed(spark, sf0001):
+    from lakegate.plans import reports
+
+    uncommitted = (
+        spark.read.parquet(f"{sf0001}/gold_history.parquet").select("snapshot_id").distinct()
+        .join(spark.read.parquet(f"{sf0001}/gold_commits.parquet"), "snapshot_id", "left_anti").first()[0]
+    )
+    for query in (reports.gold_as_of, reports.gold_time_travel):
+        with pytest.raises(ValueError):
+            query(spark, sf0001, uncommitted)
+    with pytest.raises(ValueError):
+        reports.gold_snapshot_diff(spark, sf0001, uncommitted, None)
