@@ -81,7 +81,15 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if a.cmd == "quality":
         lake = jobs.LakeLayout(a.lake)
-        bronze = read_bronze(spark, a.bronze, a.format)
+        if a.format == "csv":
+            from lakegate.sinks.partitions import partition_path
+            from lakegate.sources.csv_files import read_raw_bronze
+
+            raw = read_raw_bronze(spark, partition_path(a.bronze, a.year, a.month))
+            bronze = raw.events
+            print(f"malformed lines set aside: {raw.malformed.count()}")
+        else:
+            bronze = read_bronze(spark, a.bronze, a.format)
         jobs.bronze_to_silver_month(
             spark, bronze, lake, a.year, a.month, job_name=a.job_name, source_root=a.bronze,
             persist_month=a.format == "csv",
