@@ -58,3 +58,40 @@ def test_invalid_types_and_duplicates(spark):
 
 def test_partition_counts(spark):
     assert {(r.month, r.rows) for r in audits.partition_counts(FX.events(spark)).collect()} == {("10", 8), ("11", 10)}
+
+
+def _log(spark, rows):
+    from lakegate.schemas import DQ_RESULTS_SCHEMA
+
+    full = [
+        (rule, "Failed" if failed else "Passed", 10, failed, 1 - failed / 10, None, y, m, ts, 10, valid, 10 - valid,
+         valid * 10.0, y, m)
+        for (y, m, ts, rule, failed, valid) in rows
+    ]
+    return spark.createDataFrame(full, DQ_RESULTS_SCHEMA)
+
+
+def test_latest_runs_and_failure_trend(spark):
+    log = _log(
+        spark,
+        [
+            ("2024", "01", "2024-02-01T00:00:00", "r1", 2, 8),
+            ("2024", "01", "2024-02-01T00:00:00", "r2", 0, 8),
+            ("2024", "01", "2024-02-05T00:00:00", "r1", 1, 9),
+            ("2024", "01", "2024-02-05T00:00:00", "r2", 0, 9),
+            ("2024", "01", "2024-02-05T00:00:00", "r3", 3, 9),
+            ("2024", "02", "2024-03-01T00:00:00", "r1", 0, 10),
+        ],
+    )
+    latest = {r.month: r for r in audits.latest_runs(log).collect()}
+    assert (latest["01"].runs, latest["01"].run_timestamp, latest["01"].valid_records, latest["01"].failed_rules) == (
+        2, "2024-02-05T00:00:00", 9, 2)
+    assert (latest["02"].runs, latest["02"].failed_rules) == (1, 0)
+    trend = {(r.month, r.rule): (r.failed_count, r.previous_failed, r.change)
+             for r in audits.rule_failure_trend(log).collect()}
+    assert trend == {
+        ("01", "r1"): (1, 2, -1),
+        ("01", "r2"): (0, 0, 0),
+        ("01", "r3"): (3, None, None),
+        ("02", "r1"): (0, None, None),
+    }
