@@ -142,3 +142,18 @@ def test_property_split_matches_python_rules(spark, cases):
     assert p == {r[7] for r in rows if ok(r)}
     assert f == {r[7] for r in rows if not ok(r)}
     assert len(SHOP_RULES) == 6
+
+
+def test_raw_profile_cross_checks_the_rule_counts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from lakegate.sources.lake import read_month, read_table
+
+    for month in ("03", "04", "05"):
+        rows = read_month(read_table(spark, sf001, "raw_events"), "2024", month)
+        profile = quality.raw_profile(rows).first()
+        counts = quality.rule_counts(rows).first()
+        null_prices = rows.where(F.col("price").isNull()).count()
+        assert profile.total == counts["total"]
+        assert profile.null_user_id == counts["failed_0"]
+        assert profile.negative_price + null_prices == counts["failed_1"]
