@@ -214,3 +214,42 @@ def scorecard(silver: DataFrame, quarantine: DataFrame, gold: DataFrame) -> Data
         F.col("all_events").alias("monthly_revenue_all_events"),
         share.alias("purchase_share"),
     )
+
+
+def run_compare(log: DataFrame, year: str, month: str) -> DataFrame:
+    """For one month of the outcome log: each rule in its latest run beside the run before it.
+
+    Runs are the month's distinct ``run_timestamp`` values in text (time)
+    order.  Rules match by label; a rule missing from one run has nulls on
+    that side.  ``outcome_changed`` is true when the two outcomes differ.
+    """
+    rows = log.where((F.col("year") == F.lit(year)) & (F.col("month") == F.lit(month)))
+    w = Window.orderBy(F.col("run_timestamp").desc())
+    ranked = rows.select("run_timestamp").distinct().select("run_timestamp", F.row_number().over(w).alias("n"))
+    two = rows.join(ranked.where(F.col("n") <= 2), "run_timestamp")
+    side = {
+        n: two.where(F.col("n") == n).select(
+            "rule",
+            F.col("run_timestamp").alias(f"{label}_run"),
+            F.col("failed_count").alias(f"{label}_failed"),
+            F.col("outcome").alias(f"{label}_outcome"),
+            F.col("data_health_score").alias(f"{label}_score"),
+        )
+        for n, label in ((1, "latest"), (2, "previous"))
+    }
+    j = side[1].join(side[2], "rule", "full")
+    return j.select(
+        F.lit(year).alias("year"),
+        F.lit(month).alias("month"),
+        "rule",
+        "previous_run",
+        "latest_run",
+        "previous_failed",
+        "latest_failed",
+        (F.col("latest_failed") - F.col("previous_failed")).alias("change"),
+        "previous_outcome",
+        "latest_outcome",
+        (~F.col("latest_outcome").eqNullSafe(F.col("previous_outcome"))).alias("outcome_changed"),
+        "previous_score",
+        "latest_score",
+    )

@@ -683,3 +683,22 @@ SELECT *,
   []::VARCHAR[] AS rules_skipped,
   CASE WHEN {RULES_PASS_SQL} THEN 'Passed' ELSE 'Failed' END AS result
 FROM raw_events WHERE year = '2024' AND month = '03'"""
+
+
+def dq_run_compare(spark: SparkSession, lake_dir: str, year: str = "2024", month: str = "02") -> DataFrame:
+    """A month's latest quality run beside the run before it, rule by rule."""
+    return audits.run_compare(read_table(spark, lake_dir, "dq_results"), year, month)
+
+
+DQ_RUN_COMPARE_SQL = """
+WITH m AS (SELECT * FROM dq_results WHERE year = '2024' AND month = '02'),
+r AS (SELECT run_timestamp, row_number() OVER (ORDER BY run_timestamp DESC) AS n FROM (SELECT DISTINCT run_timestamp FROM m)),
+a AS (SELECT m.* FROM m JOIN r USING (run_timestamp) WHERE r.n = 1),
+b AS (SELECT m.* FROM m JOIN r USING (run_timestamp) WHERE r.n = 2)
+SELECT '2024' AS year, '02' AS month, coalesce(a.rule, b.rule) AS rule,
+       b.run_timestamp AS previous_run, a.run_timestamp AS latest_run,
+       b.failed_count AS previous_failed, a.failed_count AS latest_failed, a.failed_count - b.failed_count AS change,
+       b.outcome AS previous_outcome, a.outcome AS latest_outcome,
+       a.outcome IS DISTINCT FROM b.outcome AS outcome_changed,
+       b.data_health_score AS previous_score, a.data_health_score AS latest_score
+FROM a FULL JOIN b ON a.rule = b.rule"""

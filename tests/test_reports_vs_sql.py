@@ -49,6 +49,7 @@ PAIRS = [
         "quarantine_run_summary",
         "silver_recheck",
         "dq_row_outcomes",
+        "dq_run_compare",
     ]
 ]
 
