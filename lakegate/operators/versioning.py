@@ -290,3 +290,37 @@ def top_k(gold: DataFrame, k: int = 10) -> DataFrame:
     top = gold.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).alias("rank"), *GOLD_COLUMNS)
+
+
+def compare_states(live: DataFrame, candidate: DataFrame) -> DataFrame:
+    """Keys where two Gold states disagree: only in one of them, or with different values.
+
+    ``status`` is ``only_live``, ``only_candidate`` or ``differs`` (any measure,
+    year or month differs, compared exactly).  Both sides are keyed
+    aggregates' outputs, so the full outer join meets one row per key per side.
+    """
+    a = live.select(*GOLD_KEY, *[F.col(c).alias(f"live_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_a"))
+    b = candidate.select(*GOLD_KEY, *[F.col(c).alias(f"candidate_{c}") for c in VALUE_COLUMNS], F.lit(True).alias("_b"))
+    j = a.join(b, GOLD_KEY, "full")
+    differs = F.lit(False)
+    for c in VALUE_COLUMNS:
+        differs = differs | ~F.col(f"live_{c}").eqNullSafe(F.col(f"candidate_{c}"))
+    status = (
+        F.when(F.col("_b").isNull(), F.lit("only_live"))
+        .when(F.col("_a").isNull(), F.lit("only_candidate"))
+        .when(differs, F.lit("differs"))
+    )
+    return j.select(
+        *GOLD_KEY,
+        status.alias("status"),
+        "live_total_revenue",
+        "candidate_total_revenue",
+        "live_purchase_count",
+        "candidate_purchase_count",
+        "live_unique_users",
+        "candidate_unique_users",
+        "live_year",
+        "candidate_year",
+        "live_month",
+        "candidate_month",
+    ).where(F.col("status").isNotNull())
