@@ -80,13 +80,15 @@ def read_bronze(
 
 
 def file_manifest(events: DataFrame) -> DataFrame:
-    """Per (year, month) folder and file of a Bronze frame: rows and bytes on storage.
+    """Per (year, month) folder and file (by name) of a Bronze frame: rows and bytes on storage.
 
     One scan that reads no event columns (each file's rows are counted from
     its file metadata column), grouped per file, so the result is one row per
     file however large the files are.
     """
-    meta = events.select("year", "month", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+    meta = events.select(
+        "year", "month", F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_size").alias("bytes")
+    )
     return meta.groupBy("year", "month", "file").agg(
         F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes")
     )
