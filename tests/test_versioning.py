@@ -122,3 +122,33 @@ def test_reports_raise_for_snapshots_that_never_committed(spark, sf0001):
             query(spark, sf0001, uncommitted)
     with pytest.raises(ValueError):
         reports.gold_snapshot_diff(spark, sf0001, uncommitted, None)
+
+
+_version = st.tuples(
+    st.sampled_from([D1, D2, D3]), st.sampled_from(["a", "b"]), st.integers(0, 4), st.sampled_from(["01", "02"])
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(_version, max_size=14), st.permutations([11, 22, 33, 44, 55]), st.integers(1, 5))
+def test_property_history_counts_match_every_state(spark, versions, ids, committed):
+    # Snapshot ids are random labels; commit order comes from the times, and the last ids never commit.
+    times = {sid: T0 + dt.timedelta(hours=i) for i, sid in enumerate(ids[:committed])}
+    rows, seen = [], set()
+    for date, cat, snap, month in versions:
+        sid = ids[snap]
+        if (date, cat, sid) in seen:
+            continue
+        seen.add((date, cat, sid))
+        rows.append((sid, date, cat, 1.0, 1, 1, "2024", month))
+    history = _history(spark, rows)
+    commits = _commits(spark, [(sid, t, "overwrite") for sid, t in times.items()])
+    want = {}
+    for sid, t in times.items():
+        state = {}
+        for r in sorted((r for r in rows if r[0] in times and times[r[0]] <= t), key=lambda r: times[r[0]]):
+            state[(r[1], r[2])] = r[7]
+        for month in state.values():
+            want[(sid, month)] = want.get((sid, month), 0) + 1
+    got = {(r.snapshot_id, r.month): r.rows for r in versioning.history_counts(history, commits).collect()}
+    assert got == want
