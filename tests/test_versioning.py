@@ -152,3 +152,35 @@ def test_property_history_counts_match_every_state(spark, versions, ids, committ
             want[(sid, month)] = want.get((sid, month), 0) + 1
     got = {(r.snapshot_id, r.month): r.rows for r in versioning.history_counts(history, commits).collect()}
     assert got == want
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(_version, max_size=14), st.permutations([11, 22, 33, 44, 55]), st.integers(0, 4), st.integers(0, 4))
+def test_property_diff_matches_brute_force(spark, versions, ids, i, j):
+    older, newer = ids[min(i, j)], ids[max(i, j)]
+    times = {sid: T0 + dt.timedelta(hours=k) for k, sid in enumerate(ids)}
+    rows, seen = [], set()
+    for date, cat, snap, month in versions:
+        sid = ids[snap]
+        if (date, cat, sid) not in seen:
+            seen.add((date, cat, sid))
+            rows.append((sid, date, cat, float(snap), snap + 1, 1, "2024", month))
+    history = _history(spark, rows)
+    commits = _commits(spark, [(sid, t, "overwrite") for sid, t in times.items()])
+
+    def state(limit):
+        out = {}
+        for r in sorted((r for r in rows if times[r[0]] <= limit), key=lambda r: times[r[0]]):
+            out[(r[1], r[2])] = r[3:6]
+        return out
+
+    before, after = state(times[older]), state(times[newer])
+    want = {}
+    for k, v in after.items():
+        if k not in before:
+            want[k] = ("inserted", None, v[0])
+        elif before[k] != v:
+            want[k] = ("updated", before[k][0], v[0])
+    got = {(r.event_date, r.category_code): (r.change, r.revenue_before, r.revenue_after)
+           for r in versioning.diff_states(history, commits, older, newer).collect()}
+    assert got == want
