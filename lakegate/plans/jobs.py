@@ -32,7 +32,7 @@ from pyspark.errors import AnalysisException
 from lakegate import schemas
 from lakegate.functions.rules import SHOP_RULES, Rule
 from lakegate.operators import quality, revenue, versioning
-from lakegate.sinks.partitions import append_month, replace_month
+from lakegate.sinks.partitions import append_month, partition_path, replace_month
 from lakegate.sources.lake import read_bronze, read_month, read_partitioned
 
 QUARANTINE_ROWS_PER_FILE = 1_000_000
@@ -523,8 +523,6 @@ def bronze_month(spark: SparkSession, bronze_root: str, year: str, month: str, f
 
 def month_file_count(spark: SparkSession, root: str, year: str, month: str) -> int:
     """Parquet files in one month's folder, from a listing (file contents are not read)."""
-    from lakegate.sinks.partitions import partition_path
-
     files = (
         spark.read.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")

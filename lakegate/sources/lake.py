@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakegate import schemas
+from lakegate.functions.csvline import BRONZE_FILE_READ_OPTIONS
 
 TABLE_COLUMNS = {
     "raw_events": schemas.EVENT_COLUMNS,
@@ -68,11 +69,7 @@ def read_bronze(
     ``month`` keeps its leading zero.  With a year and month, only that
     folder is listed and read.
     """
-    opts = None
-    if fmt == "csv":
-        from lakegate.functions.csvline import BRONZE_FILE_READ_OPTIONS
-
-        opts = {"header": "true", **BRONZE_FILE_READ_OPTIONS}
+    opts = {"header": "true", **BRONZE_FILE_READ_OPTIONS} if fmt == "csv" else None
     df = read_partitioned(spark, root, schemas.EVENT_SCHEMA, fmt, opts)
     if year is not None:
         df = read_month(df, year, month)
