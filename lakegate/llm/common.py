@@ -19,6 +19,11 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def texts(documents: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` alone; rows without an id are left out by every operator."""
+    return documents.where("doc_id is not null").select("doc_id", "text")
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A new folder below the shared checkpoint folder; a local session without one gets its own."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -73,4 +78,5 @@ def with_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi", small
     more of them take a shuffle join.
     """
     ids = stored(ids, "ids")
-    return documents.join(F.broadcast(ids) if ids.count() <= small else ids, "doc_id", how)
+    joined = documents.join(F.broadcast(ids) if ids.count() <= small else ids, "doc_id", how)
+    return joined.select(documents.columns) if how in ("left_semi", "left_anti") else joined

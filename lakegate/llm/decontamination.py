@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import MIX, WordHashes, mixed, read, stored, with_ids
+from lakegate.llm.common import MIX, WordHashes, mixed, read, stored, texts, with_ids
 
 #: Words with a 1 are hashed, those with a 0 may differ.
 SEEDS = ("11011101011", "10111100111", "11110011101")
@@ -112,22 +112,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, agreement: float = 0.
     least ``agreement`` of its words are equal.  Words are compared in lower
     case and without punctuation.  Texts shorter than a seed, empty or null
     match nothing; equal benchmark items are each reported; repeated rows of a
-    document are reported once, rows without an id never.
+    document are reported once.
     """
     items = benchmark.where("item_id is not null").groupBy("item_id").agg(F.max("text").alias("item"))
     kind = "id long, position int, seed long"
     wanted = stored(items.select(F.col("item_id").alias("id"), F.col("item").alias("text")).mapInPandas(_seeds(None), kind), "seeds")
     slots = np.zeros(SLOTS, bool)  # a fixed size, whatever the benchmark's
     slots[[r[0] for r in wanted.select(F.col("seed").bitwiseAND(SLOTS - 1)).distinct().collect()]] = True
-    hits = documents.where("doc_id is not null").select(F.col("doc_id").alias("id"), "text").mapInPandas(_seeds(slots), kind)
+    hits = texts(documents).withColumnRenamed("doc_id", "id").mapInPandas(_seeds(slots), kind)
     shifts = (
         hits.join(wanted.select(F.col("id").alias("item_id"), F.col("position").alias("at"), "seed"), "seed")
         .groupBy(F.col("id").alias("doc_id"), "item_id")
         .agg(F.collect_set(F.col("position") - F.col("at")).alias("shifts"))
     )
     shifts = stored(shifts, "hits")
-    texts = with_ids(documents.select("doc_id", "text"), shifts.select("doc_id").distinct()).dropDuplicates(["doc_id"])
-    pairs = texts.join(shifts, "doc_id").join(items, "item_id").select("doc_id", "text", "item_id", "item", "shifts")
+    found = with_ids(texts(documents), shifts.select("doc_id").distinct()).dropDuplicates(["doc_id"])
+    pairs = found.join(shifts, "doc_id").join(items, "item_id").select("doc_id", "text", "item_id", "item", "shifts")
     return pairs.mapInPandas(
         _compare(agreement, least),
         "doc_id long, item_id long, start_word int, end_word int, equal_words int, item_share double",

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import partitions, read, stored, with_ids
+from lakegate.llm.common import partitions, read, stored, texts, with_ids
 
 FINGERPRINT_BITS = 48
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -67,7 +67,7 @@ def _sender(owners: int, rows: int):
         ids: list = []
         digests: list[bytes] = []
         for batch in batches:
-            ids += [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
+            ids += batch["doc_id"].tolist()
             digests += [sha256((t or "").encode().lower()).digest() for t in batch["text"]]
             if len(ids) >= rows:
                 yield parcels(number, ids, digests)
@@ -95,7 +95,7 @@ def _open(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             place = np.frombuffer(positions, "<u4")
             suspect = (np.unpackbits(np.frombuffer(shared, np.uint8))[place] > 0) | (np.bincount(place)[place] > 1)
             yield pd.DataFrame(
-                {"doc_id": pd.array(list(ids), "Int64"), "text_sha256": [d.hex() for d in digests], "suspect": suspect}
+                {"doc_id": ids, "text_sha256": [d.hex() for d in digests], "suspect": suspect}
             )
 
 
@@ -104,10 +104,9 @@ def exact_duplicates(documents: DataFrame, owners: int | None = None, parcel_row
 
     Texts are equal when their bytes are, after lower-casing A-Z; a null text
     counts as empty.  The largest ``doc_id`` of equal texts stays.  Repeated
-    rows count in ``group_size`` and share their document's fate; a row without
-    an id stays only if no row of its group has one.
+    rows count in ``group_size`` and share their document's fate.
     """
-    documents = documents.select("doc_id", "text")
+    documents = texts(documents)
     owners = owners or partitions(documents.sparkSession)
     parcels = stored(documents.mapInPandas(_sender(owners, parcel_rows), PARCEL), "parcels")
     answers = (

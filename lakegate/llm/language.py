@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import read
+from lakegate.llm.common import read, texts
 from lakegate.llm.toxicity import in_fold
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -155,7 +155,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 found.append((model.languages[best], float(1 / np.exp(total - total[best]).sum())))
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
 
-    return documents.select("doc_id", "text").mapInPandas(guess, "doc_id long, lang_pred string, score double")
+    return texts(documents).mapInPandas(guess, "doc_id long, lang_pred string, score double")
 
 
 def language_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import MIX, WordHashes, mixed, partitions, read, stored, with_ids
+from lakegate.llm.common import MIX, WordHashes, mixed, partitions, read, stored, texts, with_ids
 from lakegate.llm.components import connected
 
 LOW = np.uint64(0xFFFFFFFF)
@@ -178,13 +178,12 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
 
     Two documents are linked when 100 * shared >= ``percent`` * all of their
     distinct shingles; ``component_id`` is the smallest id reachable by links.
-    Null, empty and blank texts have no shingles and no links.  Rows without an
-    id are left out.  Repeated rows of a document get the same component.
+    Null, empty and blank texts have no shingles and no links.  Repeated rows of a document get the same component.
 
     The ``most_common`` shingles are sent to all tasks to order the sets.  That
     bounds the list, not the result: any order finds the same links.
     """
-    documents = documents.where("doc_id is not null").select("doc_id", "text")
+    documents = texts(documents)
     buckets = 4 * partitions(documents.sparkSession)
     counted = documents.select("text").mapInPandas(
         _shingle_counts(width, buckets), "bucket int, once binary, more binary, times binary"

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import read, stored
+from lakegate.llm.common import read, stored, texts
 from lakegate.llm.tokens import TokenEncoder, default_vocabulary
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -48,7 +48,7 @@ def token_pieces(
                 ]
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return texts(documents).mapInPandas(cut, PIECES)
 
 
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import MIX, WordHashes, mixed, read, stored, with_ids
+from lakegate.llm.common import MIX, WordHashes, mixed, read, stored, texts, with_ids
 
 FEATURES = 1 << 15
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -49,7 +49,7 @@ def fit_log_ratios(documents: DataFrame, target_ids: DataFrame) -> np.ndarray:
     Only one row per feature (at most ``FEATURES``) reaches the driver.
     """
     marked = with_ids(
-        documents.select("doc_id", "text"), target_ids.select("doc_id").distinct().withColumn("target", F.lit(True)), "left"
+        texts(documents), target_ids.select("doc_id").distinct().withColumn("target", F.lit(True)), "left"
     )
     counts = marked.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInPandas(
         _count, "feature int, in_target long, in_raw long"
@@ -76,7 +76,7 @@ def weigh(documents: DataFrame, log_ratios: np.ndarray) -> DataFrame:
                 }
             )
 
-    return documents.select("doc_id", "text").mapInPandas(score, "doc_id long, n_features long, log_weight double")
+    return texts(documents).mapInPandas(score, "doc_id long, n_features long, log_weight double")
 
 
 def kth_largest(df: DataFrame, column: str, k: int) -> float:

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from lakegate.llm.common import read
+from lakegate.llm.common import read, texts
 
 WORD_START = "▁"
 
@@ -112,7 +112,7 @@ def count_tokens(documents: DataFrame, vocabulary: str | None = None) -> DataFra
                 }
             )
 
-    return documents.select("doc_id", "text").mapInPandas(count, "doc_id long, n_words long, n_tokens long")
+    return texts(documents).mapInPandas(count, "doc_id long, n_words long, n_tokens long")
 
 
 def token_count_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import read, with_ids
+from lakegate.llm.common import read, texts, with_ids
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
@@ -127,7 +127,7 @@ def train(bags: pd.DataFrame, features: list[str], steps: int = 400, decay: floa
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         w, bias, leak = theta[:-2], theta[-2], theta[-1]
-        odds = bias + np.bincount(row, w[feature], len(keys))
+        odds = np.clip(bias + np.bincount(row, w[feature], len(keys)), -50, 50)
         hazard = np.logaddexp(0, leak) + plain * np.logaddexp(0, bias) + np.bincount(document, np.logaddexp(0, odds), len(bags))
         pull = (1 - toxic - toxic / np.expm1(np.clip(hazard, 1e-9, 50))) / len(bags)
         chance = 1 / (1 + np.exp(-odds))
@@ -152,7 +152,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_features: int = 5_000, mos
     driver gets only the chosen features.  Without both labels every score is 0.
     """
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    labelled = with_ids(documents.select("doc_id", "text"), labels, "inner")
+    labelled = with_ids(texts(documents), labels, "inner")
     features = telling_features(labelled.select("text", "toxic"), most_features)
     if not features:
         return SentenceModel({}, -50.0, 0.0)
@@ -183,7 +183,7 @@ def score(documents: DataFrame, model: SentenceModel, sentence_cut: float = 0.2)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": scores, "sentences": spans})
 
     kind = "doc_id long, score double, sentences array<struct<start: int, end: int, score: double>>"
-    return documents.select("doc_id", "text").mapInPandas(judge, kind)
+    return texts(documents).mapInPandas(judge, kind)
 
 
 def in_fold(buckets: int, bucket: int) -> Column:

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import MIX, mixed, new_folder, read, stored
+from lakegate.llm.common import MIX, mixed, new_folder, read, stored, texts
 from lakegate.llm.tokens import TokenEncoder, default_vocabulary
 
 #: Records end in one more 16-bit zero, the shard writer's separator.
@@ -72,8 +72,8 @@ def _records(vocabulary: str, length: int, end_id: int, firsts: dict[int, int],
 
         for batch in batches:
             for first in range(0, len(batch), 1000):
-                texts = [t or "" for t in batch["text"][first : first + 1000]]
-                stream = rest + b"".join(np.frombuffer(i, "<u4").astype("<u2").tobytes() + end for i in encoder.encode(texts))
+                part_texts = [t or "" for t in batch["text"][first : first + 1000]]
+                stream = rest + b"".join(np.frombuffer(i, "<u4").astype("<u2").tobytes() + end for i in encoder.encode(part_texts))
                 whole = len(stream) // (2 * length) * 2 * length
                 rest = stream[whole:]
                 if whole:
@@ -109,15 +109,15 @@ def write_training_order(
     to write, and rows have to come in the same partitions.
     """
     vocabulary = vocabulary or default_vocabulary()
-    spark, texts = documents.sparkSession, documents.select("doc_id", "text")
-    extents = stored(texts.mapInPandas(_lengths(vocabulary), "part int, doc_id long, start long, length long"), "extents")
+    spark, rows = documents.sparkSession, texts(documents)
+    extents = stored(rows.mapInPandas(_lengths(vocabulary), "part int, doc_id long, start long, length long"), "extents")
     ends = extents.groupBy("part").agg(F.max(F.col("start") + F.col("length")).alias("n")).orderBy("part").collect()
     counts = {r.part: -(-r.n // length) for r in ends}
     total = sum(counts.values())
     firsts = dict(zip(counts, np.cumsum([0, *counts.values()]).tolist(), strict=False))
     if total:
         shards = -(-total // shard_sequences)
-        records = texts.mapInPandas(
+        records = rows.mapInPandas(
             _records(vocabulary, length, end_id, firsts, counts, total, key), "slot long, record binary"
         )
         (
