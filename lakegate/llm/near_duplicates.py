@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakegate.llm.common import MIX, WordHashes, mixed, partitions, read, stored, texts, with_ids
@@ -129,6 +129,8 @@ def _describe(width: int, percent: int, order: _Order):
 
 
 def _prefixes(width: int, percent: int, order: _Order):
+    """The prefix of each document's set, with the place of every shingle in it."""
+
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Words()
         for batch in batches:
@@ -136,11 +138,24 @@ def _prefixes(width: int, percent: int, order: _Order):
             keys = [order.first(s, prefix_length(len(s), percent)) if len(s) else np.zeros(0, np.int64) for s in sets]
             counts = [len(k) for k in keys]
             if sum(counts):
-                yield pd.DataFrame({"shingle": np.concatenate(keys), "leader": np.repeat(batch["doc_id"].to_numpy(), counts)})
+                yield pd.DataFrame(
+                    {
+                        "shingle": np.concatenate(keys),
+                        "leader": np.repeat(batch["doc_id"].to_numpy(), counts),
+                        "place": np.concatenate([np.arange(n) for n in counts]),
+                        "size": np.repeat([len(s) for s in sets], counts),
+                    }
+                )
 
     return post
 
 
+def _may_match(size_a: str, place_a: str, size_b: str, place_b: str, percent: int) -> Column:
+    """Whether sets whose first common shingle is at these places can still share enough of what follows."""
+    left = F.least(F.col(size_a) - F.col(place_a), F.col(size_b) - F.col(place_b))
+    return left * (100 + percent) >= (F.col(size_a) + F.col(size_b)) * percent
+
+
 def _sets(width: int):
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Words()
@@ -200,32 +215,39 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
     members = stored(sets.join(leaders.select("prefix_id", "leader"), "prefix_id").select("leader", "id", "size"), "members")
 
     posted = with_ids(documents, members.select(F.col("leader").alias("doc_id")).distinct()).dropDuplicates(["doc_id"])
-    posted = posted.mapInPandas(_prefixes(width, percent, order), "shingle long, leader long")
+    posted = posted.mapInPandas(_prefixes(width, percent, order), "shingle long, leader long, place int, size int")
     postings = stored(posted.join(repeated.select("shingle"), "shingle", "left_semi"), "postings")
 
+    posting = F.struct("leader", "place", "size")
     hubs = postings.groupBy("shingle").agg(
-        F.min("leader").alias("first"), F.max("leader").alias("last"), F.min_by("leader", F.xxhash64("leader")).alias("any")
-    ).where("first != last")
-    met = postings.join(hubs, "shingle").select("leader", F.explode(F.array("first", "last", "any")).alias("hub")).where("leader != hub")
-    size_a, size_b = members.select(F.col("id").alias("a"), F.col("size").alias("size_a")), members.select(F.col("id").alias("b"), F.col("size").alias("size_b"))
-    alike = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    near = met.select(F.least("leader", "hub").alias("a"), F.greatest("leader", "hub").alias("b")).distinct()
-    near = near.join(size_a, "a").join(size_b, "b").where(alike).select("a", "b")
-    near = stored(near.union(members.where("leader != id").select("leader", "id")), "near")
+        F.min(posting).alias("first"), F.max(posting).alias("last"), F.min_by(posting, F.xxhash64("leader")).alias("any")
+    )
+    met = postings.join(hubs.where("first != last"), "shingle")
+    met = met.select("leader", "place", "size", F.explode(F.array("first", "last", "any")).alias("hub"))
+    near = met.where(F.col("leader") != F.col("hub.leader")).where(
+        _may_match("size", "place", "hub.size", "hub.place", percent)
+    )
+    near = near.select(F.least("leader", "hub.leader").alias("a"), F.greatest("leader", "hub.leader").alias("b"))
+    near = stored(near.union(members.where("leader != id").select("leader", "id")).distinct(), "near")
     links = stored(verified(near, documents, width, percent), "verified")
     found = stored(connected(links), "components")
 
-    entries = stored(
-        postings.join(members, "leader").join(found, "id", "left").select("shingle", "id", "size", F.coalesce("component", "id").alias("component")),
-        "entries",
-    )
+    entries = postings.join(members.select("leader", "id"), "leader").join(found, "id", "left")
+    component = F.coalesce("component", "id").alias("component")
+    entries = stored(entries.select("shingle", component, "id", "place", "size"), "entries")
     parts = entries.select("shingle", "component").distinct()
-    others = parts.select("shingle", F.col("component").alias("component_b"))
-    apart = parts.withColumnRenamed("component", "component_a").join(others, "shingle").where("component_a < component_b")
-    side_a = entries.select("shingle", F.col("component").alias("component_a"), F.col("id").alias("a"), F.col("size").alias("size_a"))
-    side_b = entries.select("shingle", F.col("component").alias("component_b"), F.col("id").alias("b"), F.col("size").alias("size_b"))
-    rest = apart.join(side_a, ["shingle", "component_a"]).join(side_b, ["shingle", "component_b"]).where(alike)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(near, ["a", "b"], "left_anti")
+    apart = parts.toDF("shingle", "component_a").join(parts.toDF("shingle", "component_b"), "shingle")
+    side_a = entries.toDF("shingle", "component_a", "a", "place_a", "size_a")
+    side_b = entries.toDF("shingle", "component_b", "b", "place_b", "size_b")
+    rest = (
+        apart.where("component_a < component_b")
+        .join(side_a, ["shingle", "component_a"])
+        .join(side_b, ["shingle", "component_b"])
+        .where(_may_match("size_a", "place_a", "size_b", "place_b", percent))
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+        .join(near, ["a", "b"], "left_anti")
+    )
     more = stored(verified(stored(rest, "rest"), documents, width, percent), "verified")
     if not more.isEmpty():
         found = stored(connected(links.union(more)), "components")
