@@ -150,6 +150,15 @@ def _prefixes(width: int, percent: int, order: _Order):
     return post
 
 
+def _telling_shingles(postings: DataFrame) -> DataFrame:
+    """Of shingles posted by exactly the same two or more documents, the one that comes first in all of them."""
+    first = F.min(F.struct("leader", "place")).alias("first")
+    posters = [F.bit_xor(F.xxhash64("leader", F.lit(seed))).alias(f"posters_{seed}") for seed in (1, 2)]
+    lists = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), first, *posters).where("n > 1")
+    same = lists.groupBy("n", "first.leader", "posters_1", "posters_2")
+    return same.agg(F.min(F.struct("first.place", "shingle")).alias("one")).select("one.shingle")
+
+
 def _may_match(size_a: str, place_a: str, size_b: str, place_b: str, percent: int) -> Column:
     """Whether sets whose first common shingle is at these places can still share enough of what follows."""
     left = F.least(F.col(size_a) - F.col(place_a), F.col(size_b) - F.col(place_b))
@@ -216,7 +225,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
 
     posted = with_ids(documents, members.select(F.col("leader").alias("doc_id")).distinct()).dropDuplicates(["doc_id"])
     posted = posted.mapInPandas(_prefixes(width, percent, order), "shingle long, leader long, place int, size int")
-    postings = stored(posted.join(repeated.select("shingle"), "shingle", "left_semi"), "postings")
+    postings = stored(posted.join(repeated.select("shingle"), "shingle", "left_semi"), "posted")
+    postings = stored(postings.join(_telling_shingles(postings), "shingle", "left_semi"), "postings")
 
     posting = F.struct("leader", "place", "size")
     hubs = postings.groupBy("shingle").agg(
