@@ -99,9 +99,9 @@ def refined_buckets(text: np.ndarray, depth: int) -> np.ndarray:
     pointer = np.zeros(len(text) + depth, np.int64)
     live, known, base = np.arange(len(text)), 8, np.zeros(len(text), np.int64)
     while True:
-        order = np.lexsort((keys, base)) if known > 8 else np.argsort(keys, kind="stable")
+        order = np.argsort(keys)
         live, keys, base = live[order], keys[order], base[order]
-        fresh = np.concatenate([[True], (keys[1:] != keys[:-1]) | (base[1:] != base[:-1])])
+        fresh = np.concatenate([[True], keys[1:] != keys[:-1]])
         heads = np.flatnonzero(fresh)
         parents = np.flatnonzero(np.concatenate([[True], base[1:] != base[:-1]]))
         head = heads[np.cumsum(fresh) - 1]
@@ -114,7 +114,8 @@ def refined_buckets(text: np.ndarray, depth: int) -> np.ndarray:
         if not len(live):
             return pointer[: len(text)]
         further = min(known, depth - known)
-        base, keys = pointer[live], pointer[live + further]
+        base = pointer[live]
+        keys = base << 32 | pointer[live + further]
         known += further
 
 
