@@ -44,7 +44,7 @@ class ForwardTrie(dict):
     Past ``max_nodes`` the trie starts anew, which bounds memory and changes no count.
     """
 
-    def __init__(self, pieces: dict[str, float], max_nodes: int = 600_000):
+    def __init__(self, pieces: dict[str, float], max_nodes: int = 1_500_000):
         super().__init__()
         self.pieces = pieces
         self.longest = max(map(len, pieces))
