@@ -44,7 +44,7 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
 class TokenEncoder:
     """Encodes batches of texts; remembers chunks between batches up to ``max_chunks``."""
 
-    def __init__(self, vocabulary: str, max_chunks: int = 250_000):
+    def __init__(self, vocabulary: str, max_chunks: int = 500_000):
         self.encoding = load_encoding(vocabulary)
         self.max_chunks = max_chunks
         self.chunks: dict[str, bytes] = {}
@@ -55,6 +55,16 @@ class TokenEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
+        known = self.chunks.__getitem__
+        return [first + b"".join(map(known, words)) for first, words in self._parts(texts)]
+
+    def lengths(self, texts: Sequence[str]) -> list[int]:
+        """For each text its number of ids."""
+        known = self.chunks.__getitem__
+        return [(len(first) + sum(map(len, map(known, words)))) // 4 for first, words in self._parts(texts)]
+
+    def _parts(self, texts: Sequence[str]) -> list[tuple[bytes, list[str]]]:
+        """For each text the ids of its beginning and the chunks that follow, all of which are known then."""
         split = [None if _UNSAFE_SPACE.search(t) else t.split(" ") for t in texts]
         if len(self.chunks) > self.max_chunks:
             self.chunks.clear()
@@ -63,9 +73,8 @@ class TokenEncoder:
             if words:
                 unseen.update(words[1:])
         self._learn([w for w in unseen if w not in self.chunks])
-        known = self.chunks.__getitem__
         return [
-            self._whole(text) if words is None else self._whole(words[0]) + b"".join(map(known, words[1:]))
+            (self._whole(text), []) if words is None else (self._whole(words[0]), words[1:])
             for text, words in zip(texts, split, strict=True)
         ]
 

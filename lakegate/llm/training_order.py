@@ -49,7 +49,7 @@ def _lengths(vocabulary: str):
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, at, part = TokenEncoder(vocabulary), 0, TaskContext.get().partitionId()
         for batch in batches:
-            sizes = np.array([len(ids) // 4 + 1 for ids in encoder.encode([t or "" for t in batch["text"]])], np.int64)
+            sizes = np.array(encoder.lengths([t or "" for t in batch["text"]]), np.int64) + 1
             ends = at + np.cumsum(sizes)
             at = int(ends[-1]) if len(ends) else at
             yield pd.DataFrame({"part": part, "doc_id": batch["doc_id"], "start": ends - sizes, "length": sizes})
