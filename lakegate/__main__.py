@@ -23,6 +23,8 @@ import inspect
 
 from lakegate.plans import jobs, lake_queries, reports, views
 from lakegate.session import build_session
+from lakegate.sinks.partitions import partition_path
+from lakegate.sources.csv_files import read_raw_bronze
 from lakegate.sources.lake import read_bronze
 
 
@@ -69,7 +71,6 @@ def main(argv: list[str] | None = None) -> None:
     sg.add_argument("--lake", required=True)
     sg.add_argument("--checkpoint", required=True)
     sg.add_argument("--files-per-batch", type=int, default=64)
-    sg.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     sg.add_argument("--job-name", default="events-bronze-to-silver")
     sr = sub.add_parser("stream-revenue", help="keep daily revenue up to date from newly landed Silver files")
     sr.add_argument("--lake", required=True)
@@ -82,12 +83,10 @@ def main(argv: list[str] | None = None) -> None:
     if a.cmd == "quality":
         lake = jobs.LakeLayout(a.lake)
         if a.format == "csv":
-            from lakegate.sinks.partitions import partition_path
-            from lakegate.sources.csv_files import read_raw_bronze
-
             raw = read_raw_bronze(spark, partition_path(a.bronze, a.year, a.month))
             bronze = raw.events
-            print(f"malformed lines set aside: {raw.malformed.count()}")
+            kept = jobs.keep_malformed_lines(raw.malformed, lake, [(a.year, a.month)])
+            print(f"malformed lines written to {lake.malformed_lines}: {kept}")
         else:
             bronze = read_bronze(spark, a.bronze, a.format)
         jobs.bronze_to_silver_month(
@@ -102,7 +101,14 @@ def main(argv: list[str] | None = None) -> None:
         ).count().orderBy("year", "month").show()
     elif a.cmd == "backfill":
         lake = jobs.LakeLayout(a.lake)
-        out = jobs.monthly_backfill(spark, read_bronze(spark, a.bronze, a.format), lake, jobs.GoldStore(lake.gold))
+        if a.format == "csv":
+            raw = read_raw_bronze(spark, a.bronze)
+            bronze = raw.events
+            kept = jobs.keep_malformed_lines(raw.malformed, lake, jobs.months_of(bronze))
+            print(f"malformed lines written to {lake.malformed_lines}: {kept}")
+        else:
+            bronze = read_bronze(spark, a.bronze, a.format)
+        out = jobs.monthly_backfill(spark, bronze, lake, jobs.GoldStore(lake.gold))
         out.groupBy("year", "month").count().orderBy("year", "month").show()
     elif a.cmd == "rebuild":
         lake = jobs.LakeLayout(a.lake)
@@ -121,7 +127,7 @@ def main(argv: list[str] | None = None) -> None:
         from lakegate.streaming.common import event_stream
 
         lake = jobs.LakeLayout(a.lake)
-        events = event_stream(spark, a.bronze, a.files_per_batch, a.format)
+        events = event_stream(spark, a.bronze, a.files_per_batch)
         stream_quality.quality_gate(
             events, lake.silver, lake.quarantine, a.checkpoint, jobs.utc_now_iso(), a.bronze, a.job_name
         )

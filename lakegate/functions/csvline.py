@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 
 from lakegate.schemas import CSV_HEADER, EVENT_DATA_COLUMNS
 
-# A double-quoted field: any run of non-quote characters or doubled quotes.
-QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A field wrapped in double quotes, with the comma before it; quotes inside are doubled.
+# The possessive runs keep long fields off the regex engine's stack.
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|\z)'
+
+# A decimal number as shops send it; Java's own forms such as "12d" are not numbers here.
+PLAIN_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
 # Options that read the shop's CSV dialect exactly: quotes escaped by doubling,
 # text kept as sent (no trimming), an unquoted empty field is null.
@@ -31,14 +35,15 @@ CSV_READ_OPTIONS = {
 # field ("") stays an empty string, so files written by the lake's own CSV writer
 # read back exactly.  Spark turns any value equal to ``nullValue`` into null, so
 # it is set to a control character that event text never holds.
-BRONZE_FILE_READ_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "\u001f"}
+# Text may hold line breaks inside quotes; the pieces are gzip, so no file is split anyway.
+BRONZE_FILE_READ_OPTIONS = {**CSV_READ_OPTIONS, "nullValue": "\u001f", "multiLine": "true"}
 
 TEXT_FIELDS_DDL = ", ".join(f"`{c}` string" for c in EVENT_DATA_COLUMNS)
 
 
 def strip_cr(line: Column) -> Column:
     """Drop one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:
@@ -51,7 +56,7 @@ def is_header(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """Number of comma-separated fields, commas inside double quotes not counted."""
-    unquoted = F.regexp_replace(line, QUOTED_FIELD, "")
+    unquoted = F.regexp_replace(line, QUOTED_FIELD, "$1")
     return (F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1).cast("int")
 
 

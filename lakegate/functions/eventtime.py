@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WELL_FORMED_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-MONTH_PATTERN = r"^\d{4}-\d{2}$"
+WELL_FORMED_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
+MONTH_PATTERN = r"^\d{4}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:

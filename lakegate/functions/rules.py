@@ -115,10 +115,3 @@ def labels_text(labels: Column) -> Column:
 
 def failed_text(rules: Sequence[Rule] = SHOP_RULES) -> Column:
     return labels_text(failed_labels(rules))
-
-
-def mentioned_rules(text_col: Column, rules: Sequence[Rule] = SHOP_RULES) -> Column:
-    """Labels that occur as exact substrings of a stored failed-rule text, in rule order."""
-    return F.array_compact(
-        F.array(*[F.when(F.instr(text_col, r.label) > 0, F.lit(r.label)) for r in rules])
-    )

@@ -134,27 +134,6 @@ def rule_failure_trend(log: DataFrame) -> DataFrame:
     )
 
 
-def health_from_counts(silver: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Per month present in Silver: valid, quarantined (0 when none), total and the rounded score.
-
-    Each side is counted per month before the join, so the join sees one
-    row per month however large the tables are.
-    """
-    valid = silver.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("valid_records"))
-    bad = quarantine.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("quarantined_records"))
-    j = valid.join(bad, MONTH, "left").select(
-        *MONTH, "valid_records", F.coalesce(F.col("quarantined_records"), F.lit(0)).alias("quarantined_records")
-    )
-    total = F.col("valid_records") + F.col("quarantined_records")
-    return j.select(
-        *MONTH,
-        "valid_records",
-        F.col("quarantined_records").cast("bigint").alias("quarantined_records"),
-        total.cast("bigint").alias("total_records"),
-        rounded_score(F.col("valid_records"), total).alias("data_health_score"),
-    )
-
-
 def rounded_score(valid, total):
     """``valid * 100 / total`` rounded half up to six places, in exact decimal arithmetic."""
     exact = F.try_divide(valid.cast("decimal(38,0)") * F.lit(100), total.cast("decimal(38,0)"))

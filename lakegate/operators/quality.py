@@ -55,12 +55,14 @@ def quarantine_rows(
 ) -> DataFrame:
     """Failing rows with their failed-rule text, run time, source folder and run label.
 
-    The source folder is the Bronze partition the row came from
+    Columns beyond the declared ones are kept.  The source folder is the Bronze partition the row came from
     (``<root>/year=YYYY/month=MM/``), taken from the row's own folder columns.
     """
     root = source_root.rstrip("/")
+    undeclared = [c for c in events.columns if c not in (*schemas.EVENT_COLUMNS, *schemas.QUARANTINE_COLUMNS)]
     return failed_rows(events, rules).select(
         *schemas.EVENT_DATA_COLUMNS,
+        *undeclared,
         F.lit("Failed").alias("DataQualityEvaluationResult"),
         R.failed_text(rules).alias("dq_failed_rules"),
         F.lit(run_time).alias("dq_timestamp"),

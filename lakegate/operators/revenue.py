@@ -9,7 +9,7 @@ map-side before it reaches one reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions.eventtime import date_text, event_date
@@ -28,6 +28,18 @@ def category_key():
     return F.coalesce(F.col("category_code"), F.lit(UNKNOWN_CATEGORY))
 
 
+def repeatable_sum(price: str) -> Column:
+    """Sum of doubles that does not depend on the order of the rows.
+
+    Prices are added as decimals.  Where a price has no exact decimal of ten
+    places (NaN, infinite, far too large or too fine), the group keeps the sum
+    of doubles.
+    """
+    exact = F.col(price).try_cast("decimal(28,10)")
+    inexact = F.count_if(F.col(price).isNotNull() & ~exact.cast("double").eqNullSafe(F.col(price)))
+    return F.when(inexact == 0, F.sum(exact).cast("double")).otherwise(F.sum(price))
+
+
 def daily_revenue(events: DataFrame) -> DataFrame:
     """Purchases rolled up per (event_date, category_code, year, month).
 
@@ -43,7 +55,7 @@ def daily_revenue(events: DataFrame) -> DataFrame:
         "month",
     )
     return rows.groupBy("event_date", "category_code", "year", "month").agg(
-        F.sum("price").alias("total_revenue"),
+        repeatable_sum("price").alias("total_revenue"),
         F.count(F.lit(1)).alias("purchase_count"),
         F.count_distinct("user_id").alias("unique_users"),
     ).select("event_date", "category_code", "total_revenue", "purchase_count", "unique_users", "year", "month")
@@ -58,11 +70,6 @@ def monthly_audit(gold: DataFrame) -> DataFrame:
     )
 
 
-def all_events_revenue(events: DataFrame) -> DataFrame:
-    """Sum of price over every row per (year, month), whatever its event type."""
-    return events.groupBy("year", "month").agg(F.sum("price").alias("monthly_revenue_all_events"))
-
-
 def unique_buyers(events: DataFrame) -> DataFrame:
     """True distinct buyers per month beside the summed daily, per-category distinct counts.
 
@@ -80,18 +87,18 @@ def unique_buyers(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_buyers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Purchases per day and category with a HyperLogLog++ estimate of distinct buyers.
+def approx_daily_buyers(events: DataFrame, precision: int = 14) -> DataFrame:
+    """Purchases per day and category with a sketched estimate of distinct buyers.
 
-    The sketch is merged map-side in fixed-size registers, so the aggregate
-    needs one shuffle of sketches instead of one per distinct buyer.
+    The sketch counts small groups exactly and is merged map-side, so the
+    aggregate needs one shuffle of sketches instead of one per distinct buyer.
     """
     rows = purchases(events).select(
         event_date("event_time").alias("event_date"), category_key().alias("category_code"), "user_id"
     )
     return rows.groupBy("event_date", "category_code").agg(
         F.count(F.lit(1)).alias("purchase_count"),
-        F.greatest(F.approx_count_distinct("user_id", rsd), F.lit(1)).cast("bigint").alias("approx_unique_users"),
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)), F.lit(1)).cast("bigint").alias("approx_unique_users"),
     )
 
 

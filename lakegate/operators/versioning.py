@@ -14,7 +14,6 @@ shuffling history.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -27,7 +26,8 @@ VALUE_COLUMNS = [c for c in GOLD_COLUMNS if c not in GOLD_KEY]
 
 def committed_history(history: DataFrame, commits: DataFrame) -> DataFrame:
     """History rows of committed snapshots, each with its ``committed_at``."""
-    log = commits.select("snapshot_id", "committed_at")
+    position = F.dense_rank().over(Window.orderBy("committed_at")).alias("position")
+    log = commits.select("snapshot_id", "committed_at", position)
     return history.join(log, "snapshot_id", "inner")
 
 
@@ -42,13 +42,17 @@ def ordered_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def commit_log(commits: DataFrame) -> list[tuple[int, dt.datetime]]:
-    """(snapshot_id, committed_at) of every commit, oldest first.
+def commit_log(commits: DataFrame) -> list[tuple[int, int]]:
+    """(snapshot_id, position) of every commit, oldest first; equal commit times share a position.
+
+    Positions rather than times leave Spark, because a time would change with
+    the time zones of the session and of Python.
 
     The commit log holds one row per load, so it is read once to the driver
     to resolve snapshot ids and positions.
     """
-    rows = commits.select("snapshot_id", "committed_at").orderBy("committed_at", "snapshot_id").collect()
+    position = F.dense_rank().over(Window.orderBy("committed_at")).alias("position")
+    rows = commits.select("snapshot_id", position).orderBy("position", "snapshot_id").collect()
     return [(r[0], r[1]) for r in rows]
 
 
@@ -60,23 +64,20 @@ def nth_commit(commits: DataFrame, n: int) -> int:
     return log[n - 1][0]
 
 
-def commit_time(commits: DataFrame, snapshot_id: int) -> dt.datetime:
-    """``committed_at`` of a snapshot; raises when the snapshot never committed."""
-    rows = commits.where(F.col("snapshot_id") == F.lit(snapshot_id)).select("committed_at").take(2)
-    if not rows:
-        raise ValueError(f"snapshot {snapshot_id} is not in the commit log")
-    return rows[0][0]
+def commit_position(commits: DataFrame, snapshot_id: int) -> int:
+    """Place of a snapshot in the commit log; raises when the snapshot never committed."""
+    return resolve_commit(commit_log(commits), snapshot_id, 1)[1]
 
 
-def resolve_commit(log: list[tuple[int, dt.datetime]], snapshot_id: int | None, n: int) -> tuple[int, dt.datetime]:
+def resolve_commit(log: list[tuple[int, int]], snapshot_id: int | None, n: int) -> tuple[int, int]:
     """The given snapshot, or the n-th commit by time when none is given; raises when it never committed."""
     if snapshot_id is None:
         if len(log) < n:
             raise ValueError(f"the commit log has only {len(log)} commits, not {n}")
         return log[n - 1]
-    for sid, ts in log:
+    for sid, position in log:
         if sid == snapshot_id:
-            return sid, ts
+            return sid, position
     raise ValueError(f"snapshot {snapshot_id} is not in the commit log")
 
 
@@ -86,11 +87,11 @@ def latest_per_key(rows: DataFrame, order: Column | str = "committed_at") -> Dat
     return rows.groupBy(*GOLD_KEY).agg(latest).select(*GOLD_KEY, *[F.col(f"v.{c}").alias(c) for c in VALUE_COLUMNS])
 
 
-def state_as_of(history: DataFrame, commits: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Gold as it stood after the commit at ``as_of`` (the latest commit when None)."""
+def state_as_of(history: DataFrame, commits: DataFrame, as_of: int | None = None) -> DataFrame:
+    """Gold as it stood after the commit at position ``as_of`` (the latest commit when None)."""
     rows = committed_history(history, commits)
     if as_of is not None:
-        rows = rows.where(F.col("committed_at") <= F.lit(as_of))
+        rows = rows.where(F.col("position") <= as_of)
     return latest_per_key(rows)
 
 
@@ -101,18 +102,18 @@ def current_state(history: DataFrame, commits: DataFrame) -> DataFrame:
 
 def snapshot_state(history: DataFrame, commits: DataFrame, snapshot_id: int) -> DataFrame:
     """Gold as it stood after a given committed snapshot."""
-    return state_as_of(history, commits, commit_time(commits, snapshot_id))
+    return state_as_of(history, commits, commit_position(commits, snapshot_id))
 
 
-def two_states(history: DataFrame, commits: DataFrame, older: dt.datetime, newer: dt.datetime) -> DataFrame:
+def two_states(history: DataFrame, commits: DataFrame, older: int, newer: int) -> DataFrame:
     """Per key, the row as of ``older`` (``b``, null when absent) and as of ``newer`` (``a``).
 
     Both states come out of one aggregate over the history up to ``newer``:
     ``max_by`` skips rows whose ordering value is null, which excludes the
     later rows from the older state.
     """
-    rows = committed_history(history, commits).where(F.col("committed_at") <= F.lit(newer))
-    older_order = F.when(F.col("committed_at") <= F.lit(older), F.col("committed_at"))
+    rows = committed_history(history, commits).where(F.col("position") <= newer)
+    older_order = F.when(F.col("position") <= older, F.col("committed_at"))
     value = F.struct(*VALUE_COLUMNS)
     return rows.groupBy(*GOLD_KEY).agg(
         F.max_by(value, "committed_at").alias("a"),
@@ -125,10 +126,10 @@ def diff_states(
     commits: DataFrame,
     older_id: int,
     newer_id: int,
-    times: tuple[dt.datetime, dt.datetime] | None = None,
+    positions: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Keys inserted or updated between two committed snapshots, with before and after measures."""
-    older, newer = times or (commit_time(commits, older_id), commit_time(commits, newer_id))
+    older, newer = positions or (commit_position(commits, older_id), commit_position(commits, newer_id))
     if older > newer:
         raise ValueError(f"snapshot {older_id} committed after {newer_id}")
     both = two_states(history, commits, older, newer)

@@ -30,6 +30,7 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 
 from lakegate import schemas
+from lakegate.functions.csvline import folder_part
 from lakegate.functions.rules import SHOP_RULES, Rule
 from lakegate.operators import quality, revenue, versioning
 from lakegate.sinks.partitions import append_month, partition_path, replace_month
@@ -63,6 +64,10 @@ class LakeLayout:
     def quarantine(self) -> str:
         return self._p("quarantine")
 
+    @property
+    def malformed_lines(self) -> str:
+        return self._p("malformed_lines")
+
     @property
     def dq_results(self) -> str:
         return self._p("dq_results")
@@ -251,6 +256,13 @@ def _check_month(
     return log
 
 
+def keep_malformed_lines(malformed: DataFrame, lake: LakeLayout, months: Sequence[tuple[str, str]]) -> int:
+    """Replace the given months' unreadable CSV lines, with their file and line number; returns lines written."""
+    path = F.col("file_path")
+    lines = malformed.withColumns({"year": folder_part(path, "year"), "month": folder_part(path, "month")})
+    return sum(replace_month(read_month(lines, y, m), lake.malformed_lines, y, m) for y, m in months)
+
+
 def append_rule_outcomes(
     spark: SparkSession,
     month_rows: DataFrame,
@@ -305,10 +317,13 @@ def check_allow_list(columns: Sequence[str], allowed: Sequence[str] = GOLD_ALLOW
 
 
 def _next_commit_time(commits: DataFrame, requested: dt.datetime | None) -> dt.datetime:
-    last = commits.agg(F.max("committed_at")).first()[0]
-    now = requested or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    if last is not None and now <= last:
-        now = last + dt.timedelta(milliseconds=1)
+    """The requested time (UTC when it names no zone) or now, but after the last commit."""
+    last = commits.agg(F.max(F.unix_micros(F.col("committed_at").cast("timestamp")))).first()[0]
+    now = requested or dt.datetime.now(dt.timezone.utc)
+    if now.tzinfo is None:
+        now = now.replace(tzinfo=dt.timezone.utc)
+    if last is not None:
+        now = max(now, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=last + 1000))
     return now
 
 
@@ -402,7 +417,7 @@ def rebuild_current(spark: SparkSession, history: DataFrame, commits: DataFrame,
     return read_partitioned(spark, current_root, schemas.GOLD_SCHEMA)
 
 
-def _months(df: DataFrame) -> list[tuple[str, str]]:
+def months_of(df: DataFrame) -> list[tuple[str, str]]:
     """Distinct (year, month) folders, oldest first (one row per month reaches the driver)."""
     return [(r.year, r.month) for r in df.select("year", "month").distinct().orderBy("year", "month").collect()]
 
@@ -421,7 +436,7 @@ def rebuild_gold(spark: SparkSession, silver: DataFrame, store: GoldStore) -> Da
     """
     if read_commits(spark, store).limit(1).count() > 0:
         raise ValueError(f"Gold store {store.root} is not empty")
-    months = _months(silver)
+    months = months_of(silver)
     if not months:
         return read_current(spark, store)
     start = _next_commit_time(read_commits(spark, store), None)
@@ -467,7 +482,7 @@ def rebuild_gold_by_loads(spark: SparkSession, silver: DataFrame, store: GoldSto
     """Rebuild Gold by running the monthly Gold load for each Silver month in turn."""
     if read_commits(spark, store).limit(1).count() > 0:
         raise ValueError(f"Gold store {store.root} is not empty")
-    for year, month in _months(silver):
+    for year, month in months_of(silver):
         silver_to_gold_month(spark, silver, store, year, month)
     return read_current(spark, store)
 
@@ -489,7 +504,7 @@ def monthly_backfill(
         (r.source_year, r.source_month)
         for r in read_commits(spark, store).where(F.col("source_year").isNotNull()).select("source_year", "source_month").distinct().collect()
     }
-    for year, month in _months(bronze):
+    for year, month in months_of(bronze):
         if (year, month) in loaded:
             continue
         bronze_to_silver_month(spark, bronze, lake, year, month, job_name=job_name, source_root=source_root)

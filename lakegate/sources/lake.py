@@ -31,10 +31,10 @@ def table_path(lake_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, lake_dir: str, name: str) -> DataFrame:
-    """One table of a lake folder, columns in their declared order."""
+    """One table of a lake folder: columns in their declared order, then any others."""
     df = spark.read.parquet(table_path(lake_dir, name))
     cols = TABLE_COLUMNS.get(name)
-    return df.select(*cols) if cols else df
+    return df.select(*cols, *(c for c in df.columns if c not in cols)) if cols else df
 
 
 def month_filter(year: str, month: str) -> Column:
