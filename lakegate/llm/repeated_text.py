@@ -84,9 +84,12 @@ def _cut_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             yield pd.DataFrame(rows, columns=["gram", "doc_id", "begin", "data"])
 
 
-def refined_buckets(text: np.ndarray, depth: int) -> np.ndarray:
+def refined_buckets(text: np.ndarray, room: np.ndarray, depth: int) -> np.ndarray:
     """A bucket pointer for each suffix of ``text``; suffixes share it when their first ``depth`` bytes are equal.
 
+    ``room`` is how far each suffix may reach; pointers of those with less than
+    ``depth`` mean nothing, and they leave the sorts as soon as they are too short.
+
     The first buckets hold suffixes with the same 8 bytes.  Each refinement
     sorts the suffixes of every larger bucket by the pointer of the suffix that
     starts where the known prefix ends, which doubles what is known.  Suffixes
@@ -97,7 +100,8 @@ def refined_buckets(text: np.ndarray, depth: int) -> np.ndarray:
     for i in range(8):
         keys = keys << np.uint64(8) | padded[i : i + len(text)]
     pointer = np.zeros(len(text) + depth, np.int64)
-    live, known, base = np.arange(len(text)), 8, np.zeros(len(text), np.int64)
+    live, known = np.flatnonzero(room >= 8), 8
+    keys, base = keys[live], np.zeros(len(live), np.int64)
     while True:
         order = np.argsort(keys)
         live, keys, base = live[order], keys[order], base[order]
@@ -110,10 +114,11 @@ def refined_buckets(text: np.ndarray, depth: int) -> np.ndarray:
         if known == depth:
             return pointer[: len(text)]
         shared = np.diff(np.append(heads, len(live)))[np.cumsum(fresh) - 1] > 1
+        further = min(known, depth - known)
         live = live[shared]
+        live = live[room[live] >= known + further]
         if not len(live):
             return pointer[: len(text)]
-        further = min(known, depth - known)
         base = pointer[live]
         keys = base << 32 | pointer[live + further]
         known += further
@@ -125,8 +130,9 @@ def _compare_group(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
     text = np.frombuffer(b"".join(group["data"]), np.uint8)
     row = np.repeat(np.arange(len(group)), sizes)
     inside = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    starts = np.flatnonzero(inside + WINDOW <= sizes[row])
-    bucket = refined_buckets(text, WINDOW)[starts]
+    room = sizes[row] - inside
+    starts = np.flatnonzero(room >= WINDOW)
+    bucket = refined_buckets(text, room, WINDOW)[starts]
     document = group["doc_id"].to_numpy()[row[starts]]
     place = group["begin"].to_numpy()[row[starts]] + inside[starts]
     order = np.lexsort((place, document, bucket))
