@@ -110,3 +110,24 @@ def approx_monthly_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"),
         F.approx_count_distinct(buyer, rsd).cast("bigint").alias("approx_buyers"),
     )
+
+
+def category_funnel(events: DataFrame) -> DataFrame:
+    """Per month and category, sessions that viewed, and how many of them put in a cart and bought.
+
+    Each session is first reduced to one row per folder and category, so a
+    very long session or a popular category is spread over all tasks.
+    """
+    did = [F.max(F.col("event_type") == kind).alias(kind) for kind in ("view", "cart", PURCHASE)]
+    sessions = (
+        events.where("user_session is not null")
+        .groupBy("year", "month", category_key().alias("category_code"), "user_session")
+        .agg(*did)
+        .where("view")
+    )
+    counts = sessions.groupBy("year", "month", "category_code").agg(
+        F.count(F.lit(1)).alias("viewed_sessions"),
+        F.count_if("cart").alias("carted_sessions"),
+        F.count_if(PURCHASE).alias("bought_sessions"),
+    )
+    return counts.withColumn("bought_share", F.col("bought_sessions") / F.col("viewed_sessions"))

@@ -317,6 +317,21 @@ FROM (SELECT year, month, count(DISTINCT user_id) AS buyers FROM p GROUP BY ALL)
 JOIN (SELECT year, month, sum(u)::BIGINT AS s FROM d GROUP BY ALL) d2 USING (year, month)"""
 
 
+def category_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """How many browsing sessions of each month and category go on to a cart and to a purchase."""
+    return revenue.category_funnel(read_table(spark, lake_dir, "silver_events"))
+
+
+CATEGORY_FUNNEL_SQL = """
+WITH s AS (
+  SELECT year, month, coalesce(category_code, 'unknown') AS category_code, user_session,
+         bool_or(event_type = 'view') AS v, bool_or(event_type = 'cart') AS c, bool_or(event_type = 'purchase') AS p
+  FROM silver_events WHERE user_session IS NOT NULL GROUP BY ALL)
+SELECT year, month, category_code, count(*) AS viewed_sessions, count(*) FILTER (c) AS carted_sessions,
+       count(*) FILTER (p) AS bought_sessions, count(*) FILTER (p) / count(*) AS bought_share
+FROM s WHERE v GROUP BY year, month, category_code"""
+
+
 def approx_daily_unique_buyers(spark: SparkSession, lake_dir: str, year: str = "2024", month: str = "02") -> DataFrame:
     """Purchases per day and category of one Silver month, with estimated distinct buyers."""
     return revenue.approx_daily_buyers(read_month(read_table(spark, lake_dir, "silver_events"), year, month))

@@ -50,6 +50,7 @@ PAIRS = [
         "silver_recheck",
         "dq_row_outcomes",
         "dq_run_compare",
+        "category_funnel",
     ]
 ]
 
