@@ -159,10 +159,42 @@ def _telling_shingles(postings: DataFrame) -> DataFrame:
     return same.agg(F.min(F.struct("first.place", "shingle")).alias("one")).select("one.shingle")
 
 
-def _may_match(size_a: str, place_a: str, size_b: str, place_b: str, percent: int) -> Column:
-    """Whether sets whose first common shingle is at these places can still share enough of what follows."""
-    left = F.least(F.col(size_a) - F.col(place_a), F.col(size_b) - F.col(place_b))
-    return left * (100 + percent) >= (F.col(size_a) + F.col(size_b)) * percent
+def _reach(percent: int) -> Column:
+    """Size of the largest set that can be similar to one whose first common shingle is at ``place``."""
+    return F.expr(f"(size - place) * {100 + percent} div {percent} - size").alias("reach")
+
+
+def _size_band(size: str) -> Column:
+    """Number of the band of sizes, each 4 % wide, that a size is in."""
+    return F.floor(F.log(F.col(size)) / F.log(F.lit(1.04)))
+
+
+def _still_apart(entries: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` from ``entries(shingle, component, id, size, reach)`` that may be similar but are not connected.
+
+    The smaller set of a pair is looked up in each band of sizes that it can
+    reach, and whole components are compared before their members.
+    """
+    part = ["shingle", "band", "component"]
+    bands = F.explode(F.sequence(_size_band("size"), _size_band("reach"))).alias("band")
+    smaller = entries.where("reach >= size").select("*", bands)
+    larger = entries.select("*", _size_band("size").alias("band"))
+    bounds = [F.min("size").alias("least"), F.max("reach").alias("furthest")]
+    parts_a = smaller.groupBy(part).agg(*bounds).toDF("shingle", "band", "component_a", "least_a", "furthest_a")
+    parts_b = larger.groupBy(part).agg(*bounds).toDF("shingle", "band", "component_b", "least_b", "furthest_b")
+    apart = parts_a.join(parts_b, ["shingle", "band"]).where(
+        "component_a != component_b and least_a <= furthest_b and least_b <= furthest_a"
+    )
+    side_a = smaller.toDF("shingle", "component_a", "a", "size_a", "reach_a", "band")
+    side_b = larger.toDF("shingle", "component_b", "b", "size_b", "reach_b", "band")
+    return (
+        apart.join(side_a, ["shingle", "band", "component_a"])
+        .where("size_a <= furthest_b and least_b <= reach_a")
+        .join(side_b, ["shingle", "band", "component_b"])
+        .where("size_a <= size_b and size_b <= reach_a and size_a <= reach_b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        .distinct()
+    )
 
 
 def _sets(width: int):
@@ -228,15 +260,14 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
     postings = stored(posted.join(repeated.select("shingle"), "shingle", "left_semi"), "posted")
     postings = stored(postings.join(_telling_shingles(postings), "shingle", "left_semi"), "postings")
 
-    posting = F.struct("leader", "place", "size")
+    postings = postings.select("shingle", "leader", "size", _reach(percent))
+    posting = F.struct("leader", "size", "reach")
     hubs = postings.groupBy("shingle").agg(
         F.min(posting).alias("first"), F.max(posting).alias("last"), F.min_by(posting, F.xxhash64("leader")).alias("any")
     )
     met = postings.join(hubs.where("first != last"), "shingle")
-    met = met.select("leader", "place", "size", F.explode(F.array("first", "last", "any")).alias("hub"))
-    near = met.where(F.col("leader") != F.col("hub.leader")).where(
-        _may_match("size", "place", "hub.size", "hub.place", percent)
-    )
+    met = met.select("leader", "size", "reach", F.explode(F.array("first", "last", "any")).alias("hub"))
+    near = met.where("leader != hub.leader and size <= hub.reach and hub.size <= reach")
     near = near.select(F.least("leader", "hub.leader").alias("a"), F.greatest("leader", "hub.leader").alias("b"))
     near = stored(near.union(members.where("leader != id").select("leader", "id")).distinct(), "near")
     links = stored(verified(near, documents, width, percent), "verified")
@@ -244,20 +275,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
 
     entries = postings.join(members.select("leader", "id"), "leader").join(found, "id", "left")
     component = F.coalesce("component", "id").alias("component")
-    entries = stored(entries.select("shingle", component, "id", "place", "size"), "entries")
-    parts = entries.select("shingle", "component").distinct()
-    apart = parts.toDF("shingle", "component_a").join(parts.toDF("shingle", "component_b"), "shingle")
-    side_a = entries.toDF("shingle", "component_a", "a", "place_a", "size_a")
-    side_b = entries.toDF("shingle", "component_b", "b", "place_b", "size_b")
-    rest = (
-        apart.where("component_a < component_b")
-        .join(side_a, ["shingle", "component_a"])
-        .join(side_b, ["shingle", "component_b"])
-        .where(_may_match("size_a", "place_a", "size_b", "place_b", percent))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(near, ["a", "b"], "left_anti")
-    )
+    entries = stored(entries.select("shingle", component, "id", "size", "reach"), "entries")
+    rest = _still_apart(entries).join(near, ["a", "b"], "left_anti")
     more = stored(verified(stored(rest, "rest"), documents, width, percent), "verified")
     if not more.isEmpty():
         found = stored(connected(links.union(more)), "components")
