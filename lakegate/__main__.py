@@ -1,11 +1,11 @@
 """Command line: run a monthly job or print a report.
 
     python -m lakegate quality   --bronze ROOT --lake ROOT --year 2024 --month 03 [--format csv]
-    python -m lakegate gold      --lake ROOT --year 2024 --month 03
+    python -m lakegate gold      --lake ROOT --year 2024 --month 03 [--table NAME]
     python -m lakegate backfill  --bronze ROOT --lake ROOT
     python -m lakegate rebuild   --lake ROOT --into NEW_GOLD_ROOT
     python -m lakegate report    NAME --tables FOLDER [--limit N]
-    python -m lakegate views     --lake ROOT
+    python -m lakegate views     --lake ROOT [--lasting]
     python -m lakegate stream-gate    --bronze ROOT --lake ROOT --checkpoint DIR [--files-per-batch N]
     python -m lakegate stream-revenue --lake ROOT --out DIR --checkpoint DIR [--files-per-batch N]
 
@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> None:
     g.add_argument("--lake", required=True)
     g.add_argument("--year", required=True)
     g.add_argument("--month", required=True)
+    g.add_argument("--table", help="catalog table to keep over current Gold")
     b = sub.add_parser("backfill", help="run every Bronze month not yet in Gold, oldest first")
     b.add_argument("--bronze", required=True)
     b.add_argument("--lake", required=True)
@@ -66,6 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--limit", type=int, default=50)
     v = sub.add_parser("views", help="register the reporting views over a lake and show them")
     v.add_argument("--lake", required=True)
+    v.add_argument("--lasting", action="store_true", help="create them in the catalog, for later sessions too")
     sg = sub.add_parser("stream-gate", help="split newly landed Bronze files into Silver and Quarantine")
     sg.add_argument("--bronze", required=True)
     sg.add_argument("--lake", required=True)
@@ -99,6 +101,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.silver_to_gold_month(spark, jobs.read_silver(spark, lake), store, a.year, a.month).groupBy(
             "year", "month"
         ).count().orderBy("year", "month").show()
+        if a.table:
+            jobs.register_gold(spark, store, a.table)
     elif a.cmd == "backfill":
         lake = jobs.LakeLayout(a.lake)
         if a.format == "csv":
@@ -117,9 +121,8 @@ def main(argv: list[str] | None = None) -> None:
         ).count().orderBy("year", "month").show()
     elif a.cmd == "views":
         lake = jobs.LakeLayout(a.lake)
-        views.create_reporting_views(
-            spark, views.store_locations(lake.silver, lake.quarantine, jobs.GoldStore(lake.gold).current)
-        )
+        create = views.create_lasting_views if a.lasting else views.create_reporting_views
+        create(spark, views.store_locations(lake.silver, lake.quarantine, jobs.GoldStore(lake.gold).current))
         for name in views.REPORTING_VIEWS:
             spark.table(name).orderBy("year", "month").show(truncate=False)
     elif a.cmd == "stream-gate":

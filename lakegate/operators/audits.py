@@ -7,6 +7,8 @@ join, so joins only ever see one row per month.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,13 +142,14 @@ def rounded_score(valid, total):
     return F.round(exact, 6).cast("double")
 
 
-def month_keys(*frames: DataFrame) -> DataFrame:
-    """Distinct (year, month) over several monthly frames."""
-    keys = None
-    for f in frames:
-        k = f.select(*MONTH)
-        keys = k if keys is None else keys.unionByName(k)
-    return keys.distinct()
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """Monthly frames (at most one row per month each) as one, with a row for each month that any of them has.
+
+    A union and one small aggregate: joins on a list of all months would scan
+    the tables behind the frames once more to find that list.
+    """
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return rows.groupBy(*MONTH).agg(*[F.max(c).alias(c) for c in rows.columns if c not in MONTH])
 
 
 def health_drift(log: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -154,8 +157,7 @@ def health_drift(log: DataFrame, silver: DataFrame, quarantine: DataFrame) -> Da
     logged = latest_runs(log).select(*MONTH, F.col("data_health_score").alias("logged_score"))
     valid = silver.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("v"))
     bad = quarantine.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("q"))
-    keys = month_keys(logged, valid, bad)
-    j = keys.join(logged, MONTH, "left").join(valid, MONTH, "left").join(bad, MONTH, "left")
+    j = side_by_side(logged, valid, bad)
     live = F.when(
         F.col("v").isNotNull(), rounded_score(F.col("v"), F.col("v") + F.coalesce(F.col("q"), F.lit(0)))
     )
@@ -182,8 +184,7 @@ def scorecard(silver: DataFrame, quarantine: DataFrame, gold: DataFrame) -> Data
     s = silver.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("v"), F.sum("price").alias("all_events"))
     q = quarantine.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("q"))
     g = gold.groupBy(*MONTH).agg(F.sum("total_revenue").alias("monthly_revenue"))
-    keys = month_keys(s, q, g)
-    j = keys.join(s, MONTH, "left").join(q, MONTH, "left").join(g, MONTH, "left")
+    j = side_by_side(s, q, g)
     health = F.when(F.col("v").isNotNull(), rounded_score(F.col("v"), F.col("v") + F.coalesce(F.col("q"), F.lit(0))))
     share = F.when(F.col("all_events") != F.lit(0.0), F.col("monthly_revenue") / F.col("all_events"))
     return j.select(

@@ -19,6 +19,7 @@ it writes Silver, so the month is scanned once per output.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -34,6 +35,7 @@ from lakegate.functions.csvline import folder_part
 from lakegate.functions.rules import SHOP_RULES, Rule
 from lakegate.operators import quality, revenue, versioning
 from lakegate.sinks.partitions import append_month, partition_path, replace_month
+from lakegate.sources import catalog
 from lakegate.sources.lake import read_bronze, read_month, read_partitioned
 
 QUARANTINE_ROWS_PER_FILE = 1_000_000
@@ -395,6 +397,22 @@ def refresh_current(spark: SparkSession, store: GoldStore, full: bool = False) -
     pending.write.mode("append").parquet(store.refresh_log)
 
 
+def register_gold(spark: SparkSession, store: GoldStore, table: str) -> None:
+    """Keep catalog table ``table`` over the store's current Gold, with a comment on each column.
+
+    Call it after each load: the first call creates the table, later ones
+    register new months and leave comments alone.  Raises when a table of that
+    name lies elsewhere.
+    """
+    if not spark.catalog.tableExists(table):
+        catalog.create_table(spark, table, schemas.GOLD_SCHEMA, store.current, comments=schemas.GOLD_COLUMN_COMMENTS)
+    found = catalog.location(spark, table)
+    if re.sub("^file:/+", "/", found) != re.sub("^file:/+", "/", store.current.rstrip("/")):
+        raise ValueError(f"table {table} lies at {found}, not at {store.current}")
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
+
+
 def seed_gold(spark: SparkSession, history: DataFrame, commits: DataFrame, store: GoldStore) -> None:
     """Start a Gold store from existing history and commit rows (e.g. a copy of another store)."""
     history.select(*schemas.GOLD_COLUMNS, "snapshot_id").write.mode("errorifexists").partitionBy("snapshot_id").parquet(

@@ -76,3 +76,11 @@ def test_counts_combine_before_the_shuffle(spark, sf0001):
     plan = _plan(reports.dq_reconcile(spark, sf0001))
     assert "partial_count" in plan
     assert plan.index("Exchange") < plan.rindex("partial_count")
+
+
+@pytest.mark.parametrize("report", [reports.monthly_scorecard, reports.health_score_drift])
+def test_monthly_reports_scan_each_table_once(spark, sf0001, report):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    scans = [line for line in _plan(report(spark, sf0001)).splitlines() if "FileScan" in line]
+    for table in ("silver_events", "quarantine_events"):
+        assert sum(table in line for line in scans) == 1
