@@ -144,6 +144,7 @@ def _prefixes(width: int, percent: int, order: _Order):
                         "leader": np.repeat(batch["doc_id"].to_numpy(), counts),
                         "place": np.concatenate([np.arange(n) for n in counts]),
                         "size": np.repeat([len(s) for s in sets], counts),
+                        "members": np.repeat(batch["members"].to_numpy(), counts),
                     }
                 )
 
@@ -151,10 +152,15 @@ def _prefixes(width: int, percent: int, order: _Order):
 
 
 def _telling_shingles(postings: DataFrame) -> DataFrame:
-    """Of shingles posted by exactly the same two or more documents, the one that comes first in all of them."""
-    first = F.min(F.struct("leader", "place")).alias("first")
+    """Of shingles posted by exactly the same leaders, the one that comes first in all of them.
+
+    A shingle of one leader tells only about its own group.  The group's first
+    shingle is kept if there are members that were not compared with each other.
+    """
+    first = F.min(F.struct("leader", "place", "members")).alias("first")
     posters = [F.bit_xor(F.xxhash64("leader", F.lit(seed))).alias(f"posters_{seed}") for seed in (1, 2)]
-    lists = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), first, *posters).where("n > 1")
+    lists = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), first, *posters)
+    lists = lists.where("n > 1 or first.place = 0 and first.members > 2")
     same = lists.groupBy("n", "first.leader", "posters_1", "posters_2")
     return same.agg(F.min(F.struct("first.place", "shingle")).alias("one")).select("one.shingle")
 
@@ -255,8 +261,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
     leaders = sets.groupBy("prefix_id").agg(F.min("id").alias("leader"), F.first("size").alias("size"))
     members = stored(sets.join(leaders.select("prefix_id", "leader"), "prefix_id").select("leader", "id", "size"), "members")
 
-    posted = with_ids(documents, members.select(F.col("leader").alias("doc_id")).distinct()).dropDuplicates(["doc_id"])
-    posted = posted.mapInPandas(_prefixes(width, percent, order), "shingle long, leader long, place int, size int")
+    groups = members.groupBy(F.col("leader").alias("doc_id")).agg(F.count(F.lit(1)).alias("members"))
+    posted = with_ids(documents, groups, "inner").dropDuplicates(["doc_id"])
+    posted = posted.mapInPandas(_prefixes(width, percent, order), "shingle long, leader long, place int, size int, members long")
     postings = stored(posted.join(repeated.select("shingle"), "shingle", "left_semi"), "posted")
     postings = stored(postings.join(_telling_shingles(postings), "shingle", "left_semi"), "postings")
 

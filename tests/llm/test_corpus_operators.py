@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from hashlib import sha256
+from itertools import permutations
 from zlib import crc32
 
 import numpy as np
@@ -141,6 +142,19 @@ def test_components(spark):
     assert got == {i: 1 for i in range(1, 31)} | {40: 40, 45: 40, 50: 40}
 
 
+def test_near_duplicates_in_one_group_are_compared_with_each_other(spark):
+    """The middle text of three is similar to both others, which are not similar; any of them may have the smallest id."""
+    rows, want = [], {}
+    for n in range(120):
+        middle, first = prose(1000 + n, 11), 3 * n
+        triple = [middle, ["other", *middle[1:]], [*middle[:-1], "other"]]
+        for i, place in enumerate(list(permutations(range(3)))[n % 6]):
+            rows.append((first + i, " ".join(triple[place])))
+            want[first + i] = first
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
 @pytest.mark.parametrize("common", [200_000, 0])
 def test_near_duplicates_equal_all_pairs(spark, documents, texts, common):
     got = {r.doc_id: r for r in near_duplicates.near_duplicates(documents, most_common=common).collect()}
