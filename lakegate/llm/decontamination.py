@@ -3,7 +3,7 @@
 Spaced seeds hash a window of words but skip some positions, so a window still
 matches when only skipped words differ.  Seeds of documents are joined with
 those of the benchmark, and around each hit the two texts are compared word by
-word.
+word.  Items too short for that are looked up whole.
 """
 
 from __future__ import annotations
@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from lakegate.llm.common import MIX, WordHashes, mixed, read, stored, texts, with_ids
 
-#: Words with a 1 are hashed, those with a 0 may differ.
-SEEDS = ("11011101011", "10111100111", "11110011101")
-SPAN = len(SEEDS[0])
+#: Words with a 1 are hashed, those with a 0 may differ.  Any stretch with 12 equal words, and four in five equal, has a hit.
+SEEDS = ("1111011", "1010100111", "11000010111")
 SLOTS = 1 << 22
 _WORD = re.compile(r"\w+")
 
@@ -29,32 +28,51 @@ def words(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def seed_hashes(hashes: np.ndarray) -> list[np.ndarray]:
-    """For each seed its hash at every word position with a whole window."""
-    count = max(0, len(hashes) - SPAN + 1)
-    out = []
-    for number, seed in enumerate(SEEDS):
-        total = np.full(count, number + 1, np.uint64)
-        for i, used in enumerate(seed):
-            if used == "1":
-                total = total * MIX + hashes[i : i + count]
-        out.append(mixed(total))
-    return out
+def seed_hashes(hashes: np.ndarray, seed: str) -> np.ndarray:
+    """The hash of a seed at every word position with a whole window."""
+    count = max(0, len(hashes) - len(seed) + 1)
+    total = np.full(count, int(seed, 2), np.uint64)
+    for i, used in enumerate(seed):
+        if used == "1":
+            total = total * MIX + hashes[i : i + count]
+    return mixed(total)
 
 
-def _seeds(slots: np.ndarray | None):
-    """Rows ``id, position, seed`` of texts; with ``slots``, only hashes whose slot is taken there."""
+def _item_seeds(least: int):
+    """Rows ``id, position, seed, whole`` of benchmark items; ``whole`` is the length of an item under ``least`` words, else 0."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            rows = []
+            for key, text in zip(batch["id"], batch["text"], strict=True):
+                found = hashes.array(words(text))
+                whole = len(found) if len(found) < least else 0
+                for seed in ["1" * whole] if whole else SEEDS if len(found) else ():
+                    rows += [(key, at, value, whole) for at, value in enumerate(seed_hashes(found, seed).view(np.int64).tolist())]
+            if rows:
+                yield pd.DataFrame(rows, columns=["id", "position", "seed", "whole"])
+
+    return cut
+
+
+def _document_seeds(slots: np.ndarray, lengths: list[int]):
+    """Rows ``id, position, seed`` of hashes whose slot is taken; windows as long as short items count once per text."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             keys, positions, seeds = [], [], []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                for found in seed_hashes(hashes.array(words(text))):
-                    at = np.arange(len(found)) if slots is None else np.flatnonzero(slots[found & np.uint64(SLOTS - 1)])
+                found = hashes.array(words(text))
+                for seed in [*SEEDS, *("1" * n for n in lengths)]:
+                    values = seed_hashes(found, seed)
+                    at = np.flatnonzero(slots[values & np.uint64(SLOTS - 1)])
+                    if "0" not in seed:
+                        at = at[np.unique(values[at], return_index=True)[1]]
                     keys.append(np.full(len(at), key))
                     positions.append(at)
-                    seeds.append(found[at].view(np.int64))
+                    seeds.append(values[at].view(np.int64))
             if sum(map(len, keys)):
                 columns = {"id": keys, "position": positions, "seed": seeds}
                 yield pd.DataFrame({name: np.concatenate(parts) for name, parts in columns.items()})
@@ -97,7 +115,7 @@ def _compare(agreement: float, least: int):
                     last = (text, hashes.array(words(text)))
                 passage = hashes.array(words(item))
                 start, end, equal = max((longest_overlap(last[1], passage, int(s), agreement) for s in shifts), key=lambda x: x[2])
-                if equal >= least:
+                if equal >= min(least, len(passage)):
                     rows.append((doc_id, item_id, start, end, equal, equal / len(passage)))
             if rows:
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "start_word", "end_word", "equal_words", "item_share"])
@@ -109,17 +127,20 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, agreement: float = 0.
     """One row per document and benchmark item that overlap: where, and how much of the item.
 
     They overlap when some aligned stretch has ``least`` equal words, and at
-    least ``agreement`` of its words are equal.  Words are compared in lower
-    case and without punctuation.  Texts shorter than a seed, empty or null
-    match nothing; equal benchmark items are each reported; repeated rows of a
-    document are reported once.
+    least ``agreement`` of its words are equal; an item of fewer words has to
+    occur whole.  All overlaps are found for the default values and above.
+    Words are compared in lower case and without punctuation.  Texts without
+    words match nothing; equal benchmark items are each reported; repeated rows
+    of a document are reported once.
     """
     items = benchmark.where("item_id is not null").groupBy("item_id").agg(F.max("text").alias("item"))
     kind = "id long, position int, seed long"
-    wanted = stored(items.select(F.col("item_id").alias("id"), F.col("item").alias("text")).mapInPandas(_seeds(None), kind), "seeds")
+    named = items.select(F.col("item_id").alias("id"), F.col("item").alias("text"))
+    wanted = stored(named.mapInPandas(_item_seeds(least), f"{kind}, whole int"), "seeds")
+    lengths = [r[0] for r in wanted.where("whole > 0").select("whole").distinct().collect()]
     slots = np.zeros(SLOTS, bool)  # a fixed size, whatever the benchmark's
     slots[[r[0] for r in wanted.select(F.col("seed").bitwiseAND(SLOTS - 1)).distinct().collect()]] = True
-    hits = texts(documents).withColumnRenamed("doc_id", "id").mapInPandas(_seeds(slots), kind)
+    hits = texts(documents).withColumnRenamed("doc_id", "id").mapInPandas(_document_seeds(slots, lengths), kind)
     shifts = (
         hits.join(wanted.select(F.col("id").alias("item_id"), F.col("position").alias("at"), "seed"), "seed")
         .groupBy(F.col("id").alias("doc_id"), "item_id")

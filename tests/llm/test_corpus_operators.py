@@ -209,6 +209,34 @@ def test_leaks_are_found_despite_changed_words(spark):
     assert decontamination.find_leaks(documents.limit(0), items).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    text = [*prose(8, 40), "once", *prose(9, 19)]
+    items = [(1, " ".join(text[20:28])), (2, " ".join([*text[20:27], "other"])), (3, text[40]), (4, " ".join(text[30:41])), (5, "...")]
+    documents = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[20:27]))], "doc_id long, text string")
+    got = decontamination.find_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.item_share) for r in got} == {(1, 1, 1.0), (1, 3, 1.0), (1, 4, 1.0)}
+
+
+def test_seeds_hit_every_stretch_that_is_to_be_found():
+    """Of stretches without a hit, by their last words, the best surplus of equal words over four times the changed ones.
+
+    A stretch of more than 60 words has a half that is found by itself, so lengths up to 60 settle all.
+    """
+    seeds = [int(seed, 2) for seed in decontamination.SEEDS]
+    keep = (1 << max(map(len, decontamination.SEEDS)) - 1) - 1
+    missed = {(0, 0): 0}
+    for _ in range(60):
+        longer = {}
+        for (last, equal), surplus in missed.items():
+            for same in (0, 1):
+                now = last << 1 | same
+                if not any(now & seed == seed for seed in seeds):
+                    key = now & keep, min(12, equal + same)
+                    longer[key] = max(longer.get(key, -999), surplus + (1 if same else -4))
+        missed = longer
+        assert not any(equal == 12 and surplus >= 0 for (_, equal), surplus in missed.items())
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 64, 1000])
 def test_permutation_hits_every_slot_once(size):
     slots = training_order.permuted(np.arange(size), size, key=3)
