@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from lakegate import schemas
 from lakegate.functions import rules as R
 from lakegate.functions.rules import SHOP_RULES, Rule
+from lakegate.sources.lake import quoted
 
 
 def row_outcomes(events: DataFrame, rules: Sequence[Rule] = SHOP_RULES) -> DataFrame:
@@ -55,11 +56,17 @@ def quarantine_rows(
 ) -> DataFrame:
     """Failing rows with their failed-rule text, run time, source folder and run label.
 
-    Columns beyond the declared ones are kept.  The source folder is the Bronze partition the row came from
+    Columns beyond the declared ones are kept; one named like a verdict column is
+    called ``bronze_<name>`` here.  The source folder is the Bronze partition the row came from
     (``<root>/year=YYYY/month=MM/``), taken from the row's own folder columns.
     """
     root = source_root.rstrip("/")
-    undeclared = [c for c in events.columns if c not in (*schemas.EVENT_COLUMNS, *schemas.QUARANTINE_COLUMNS)]
+    verdicts = {c.lower() for c in schemas.QUARANTINE_EXTRA_COLUMNS}
+    undeclared = [
+        F.col(quoted(c)).alias(f"bronze_{c}" if c.lower() in verdicts else c)
+        for c in events.columns
+        if c not in schemas.EVENT_COLUMNS
+    ]
     return failed_rows(events, rules).select(
         *schemas.EVENT_DATA_COLUMNS,
         *undeclared,

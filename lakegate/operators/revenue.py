@@ -61,6 +61,23 @@ def daily_revenue(events: DataFrame) -> DataFrame:
     ).select("event_date", "category_code", "total_revenue", "purchase_count", "unique_users", "year", "month")
 
 
+def revenue_over_folders(events: DataFrame) -> DataFrame:
+    """Daily revenue per (event_date, category_code) over all folders together, filed under the earliest."""
+    rows = purchases(events).select(
+        event_date("event_time").alias("event_date"),
+        category_key().alias("category_code"),
+        "price",
+        "user_id",
+        F.struct("year", "month").alias("folder"),
+    )
+    return rows.groupBy("event_date", "category_code").agg(
+        repeatable_sum("price").alias("total_revenue"),
+        F.count(F.lit(1)).alias("purchase_count"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.min("folder").alias("folder"),
+    ).select("event_date", "category_code", "total_revenue", "purchase_count", "unique_users", "folder.year", "folder.month")
+
+
 def monthly_audit(gold: DataFrame) -> DataFrame:
     """Gold's measures summed per stored (year, month); buyers are summed daily counts."""
     return gold.groupBy("year", "month").agg(

@@ -28,22 +28,31 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 
 from lakegate import schemas
 from lakegate.functions.csvline import folder_part
 from lakegate.functions.rules import SHOP_RULES, Rule
 from lakegate.operators import quality, revenue, versioning
+from lakegate.plans.gold_store import (
+    COMMIT_LOG_SCHEMA,
+    GoldStore,
+    live,
+    new_part,
+    next_commit_time,
+    read_commits,
+    read_current,
+    read_history,
+    refresh_current,
+    switch,
+    upsert_load,
+)
+from lakegate.sinks.month_loads import finish_load, start_load
 from lakegate.sinks.partitions import append_month, partition_path, replace_month
 from lakegate.sources import catalog
+from lakegate.sources.columns import exists
 from lakegate.sources.lake import read_bronze, read_month, read_partitioned
 
 QUARANTINE_ROWS_PER_FILE = 1_000_000
-COMMIT_LOG_SCHEMA = T.StructType(
-    schemas.GOLD_COMMITS_SCHEMA.fields
-    + [T.StructField("source_year", T.StringType(), True), T.StructField("source_month", T.StringType(), True)]
-)
-
 
 @dataclass(frozen=True)
 class LakeLayout:
@@ -79,73 +88,21 @@ class LakeLayout:
         return self._p("gold")
 
 
-@dataclass(frozen=True)
-class GoldStore:
-    """Versioned Gold: per-snapshot history folders, a commit log and the current table."""
-
-    root: str
-
-    @property
-    def history(self) -> str:
-        return f"{self.root.rstrip('/')}/history"
-
-    @property
-    def commits(self) -> str:
-        return f"{self.root.rstrip('/')}/commits"
-
-    @property
-    def current(self) -> str:
-        return f"{self.root.rstrip('/')}/current"
-
-    @property
-    def refresh_log(self) -> str:
-        return f"{self.root.rstrip('/')}/current_refreshed"
-
-
-def _is_missing_path(e: AnalysisException) -> bool:
-    return (e.getCondition() or "") == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(e)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType, partitioned: bool = False) -> DataFrame:
-    """The table at ``path``, or an empty frame when nothing has been written there yet.
-
-    Only a missing path counts as empty; any other error (a wrong schema, an
-    unreadable file) is raised, so a damaged table is never mistaken for a new one.
-    """
-    try:
-        if partitioned:
-            return read_partitioned(spark, path, schema)
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as e:
-        if not _is_missing_path(e):
-            raise
-        return spark.createDataFrame([], schema)
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The month table at ``path``, or an empty frame when nothing has been written there yet."""
+    return read_partitioned(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def read_silver(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    return _read_or_empty(spark, lake.silver, schemas.EVENT_SCHEMA, partitioned=True)
+    return _read_or_empty(spark, lake.silver, schemas.EVENT_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    return _read_or_empty(spark, lake.quarantine, schemas.QUARANTINE_SCHEMA, partitioned=True)
+    return _read_or_empty(spark, lake.quarantine, schemas.QUARANTINE_SCHEMA)
 
 
 def read_dq_results(spark: SparkSession, lake: LakeLayout) -> DataFrame:
-    return _read_or_empty(spark, lake.dq_results, schemas.DQ_RESULTS_SCHEMA, partitioned=True)
-
-
-def read_history(spark: SparkSession, store: GoldStore) -> DataFrame:
-    schema = T.StructType(schemas.GOLD_SCHEMA.fields + [T.StructField("snapshot_id", T.LongType(), True)])
-    df = _read_or_empty(spark, store.history, schema, partitioned=True)
-    return df.select(*schemas.GOLD_HISTORY_SCHEMA.fieldNames())
-
-
-def read_commits(spark: SparkSession, store: GoldStore) -> DataFrame:
-    return _read_or_empty(spark, store.commits, COMMIT_LOG_SCHEMA)
-
-
-def read_current(spark: SparkSession, store: GoldStore) -> DataFrame:
-    return _read_or_empty(spark, store.current, schemas.GOLD_SCHEMA, partitioned=True)
+    return _read_or_empty(spark, lake.dq_results, schemas.DQ_RESULTS_SCHEMA)
 
 
 # ---------------------------------------------------------------- Bronze -> Silver
@@ -196,13 +153,16 @@ def bronze_to_silver_month(
     source_root: str | None = None,
     rules: Sequence[Rule] = SHOP_RULES,
     persist_month: bool = False,
+    streamed: bool = True,
 ) -> DataFrame:
     """Run the monthly quality job for one Bronze folder and return the run's log rows.
 
     With ``persist_month`` (worth it for gzip CSV Bronze, whose parsing is the
     cost), the month is kept on executors' disks between the two writes, so it
     is read and parsed once; a lost executor's blocks are recomputed from the
-    files.
+    files.  With ``streamed``, the Bronze files read are noted, so that streams
+    into the same lake don't add their rows again; turn it off for CSV, which
+    no stream reads and which would be unpacked once more for it.
 
     Raises before writing when the folder has no rows (a one-row probe).
     Silver's month is replaced by the passing rows (all columns), with the
@@ -217,13 +177,17 @@ def bronze_to_silver_month(
     rows = read_month(bronze, year, month)
     if rows.limit(1).count() == 0:
         raise ValueError(f"no Bronze rows for year={year} month={month}")
+    load = start_load(rows, lake.silver, year, month) if streamed else None
     if persist_month:
         rows = rows.persist(StorageLevel.DISK_ONLY)
     try:
-        return _check_month(spark, rows, lake, year, month, run_time, job_name, source_root, rules)
+        log = _check_month(spark, rows, lake, year, month, run_time, job_name, source_root, rules)
     finally:
         if persist_month:
             rows.unpersist()
+    if load is not None:
+        finish_load(spark, lake.silver, year, month, load)
+    return log
 
 
 def _check_month(
@@ -318,17 +282,6 @@ def check_allow_list(columns: Sequence[str], allowed: Sequence[str] = GOLD_ALLOW
         raise PermissionError(f"columns outside Gold's allow-list: {extra}")
 
 
-def _next_commit_time(commits: DataFrame, requested: dt.datetime | None) -> dt.datetime:
-    """The requested time (UTC when it names no zone) or now, but after the last commit."""
-    last = commits.agg(F.max(F.unix_micros(F.col("committed_at").cast("timestamp")))).first()[0]
-    now = requested or dt.datetime.now(dt.timezone.utc)
-    if now.tzinfo is None:
-        now = now.replace(tzinfo=dt.timezone.utc)
-    if last is not None:
-        now = max(now, dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=last + 1000))
-    return now
-
-
 def silver_to_gold_month(
     spark: SparkSession,
     silver: DataFrame,
@@ -340,70 +293,41 @@ def silver_to_gold_month(
 ) -> DataFrame:
     """Upsert one Silver month's daily revenue into Gold as a new committed snapshot.
 
-    1. Daily revenue of the month's purchases (raises on an unreadable date,
-       before anything is written).
-    2. Match it against current Gold; the inserted and changed rows go to
-       the history under a new random snapshot id.
-    3. Append the commit row, after the history write.
-    4. Refresh the current table's touched (year, month) partitions from the
-       committed history (with any left over from an interrupted load).
-    Returns the current table.
+    Raises on an unreadable date before anything is written.  Returns the current table.
     """
     source = revenue.daily_revenue(read_month(silver, year, month))
     check_allow_list(source.columns)
-    history, commits = read_history(spark, store), read_commits(spark, store)
-    plan = versioning.merge_plan(versioning.current_state(history, commits), source)
-    changes = plan.where(F.col("action").isin("inserted", "updated")).select(*schemas.GOLD_COLUMNS)
-    sid = snapshot_id if snapshot_id is not None else secrets.randbits(63)
-    when = _next_commit_time(commits, commit_time)
-    changes.write.mode("overwrite").parquet(f"{store.history}/snapshot_id={sid}")
-    commit = spark.createDataFrame([(sid, when, "overwrite", year, month)], COMMIT_LOG_SCHEMA)
-    commit.write.mode("append").parquet(store.commits)
-    refresh_current(spark, store)
-    return read_current(spark, store)
-
-
-REFRESH_LOG_SCHEMA = T.StructType([T.StructField("snapshot_id", T.LongType(), True)])
+    return upsert_load(spark, store, source, commit_time, snapshot_id, (year, month))
 
 
-def refresh_current(spark: SparkSession, store: GoldStore, full: bool = False) -> None:
-    """Rewrite the current table from committed history.
+def repair_late_purchases(spark: SparkSession, silver: DataFrame, store: GoldStore) -> DataFrame:
+    """Correct Gold days whose purchases lie in several Silver folders, in one new snapshot.
 
-    Only the (year, month) partitions holding rows of snapshots committed
-    since the last refresh are rewritten (dynamic partition overwrite), so a
-    refresh that never ran after a crash is caught up by the next one.  A
-    small refresh log records the snapshots applied.  ``full`` rewrites the
-    whole table.  The current table is derived, never read here, so it can
-    always be rebuilt.
+    A monthly load counts one folder, so a late purchase filed under another month
+    overwrites its day.  Here each day and category is summed over all folders.  Days
+    whose own month has no folder are left alone, since most of their purchases are
+    missing.  Only rows that change are written; a second run writes none.
     """
-    history, commits = read_history(spark, store), read_commits(spark, store)
-    state = versioning.current_state(history, commits).select(*schemas.GOLD_COLUMNS)
-    committed = commits.select("snapshot_id")
-    if full:
-        state.write.mode("overwrite").partitionBy("year", "month").parquet(store.current)
-        committed.write.mode("overwrite").parquet(store.refresh_log)
-        return
-    applied = _read_or_empty(spark, store.refresh_log, REFRESH_LOG_SCHEMA)
-    pending = committed.join(applied, "snapshot_id", "left_anti")
-    touched = history.join(pending, "snapshot_id", "left_semi").select("year", "month").distinct()
-    (
-        state.join(touched, ["year", "month"], "left_semi")
-        .select(*schemas.GOLD_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(store.current)
-    )
-    pending.write.mode("append").parquet(store.refresh_log)
+    source = revenue.revenue_over_folders(silver)
+    months = silver.select(F.concat_ws("-", "year", "month").alias("own_month")).distinct()
+    own_month = F.date_format("event_date", "yyyy-MM")
+    complete = source.join(F.broadcast(months), own_month == F.col("own_month"), "left_semi")
+    return upsert_load(spark, store, complete)
 
 
 def register_gold(spark: SparkSession, store: GoldStore, table: str) -> None:
     """Keep catalog table ``table`` over the store's current Gold, with a comment on each column.
 
     Call it after each load: the first call creates the table, later ones
-    register new months and leave comments alone.  Raises when a table of that
-    name lies elsewhere.
+    register new months and leave comments alone.  After a switch to a rebuilt store
+    the table is moved there.  Raises when a table of that name lies elsewhere.
     """
+    root = re.sub("^file:/+", "/", store.root.rstrip("/"))
+    store = live(spark, store)
+    if spark.catalog.tableExists(table):
+        found = re.sub("^file:/+", "/", catalog.location(spark, table))
+        if found.startswith(f"{root}/") and found != re.sub("^file:/+", "/", store.current):
+            spark.sql(f"DROP TABLE {table}")
     if not spark.catalog.tableExists(table):
         catalog.create_table(spark, table, schemas.GOLD_SCHEMA, store.current, comments=schemas.GOLD_COLUMN_COMMENTS)
     found = catalog.location(spark, table)
@@ -440,6 +364,18 @@ def months_of(df: DataFrame) -> list[tuple[str, str]]:
     return [(r.year, r.month) for r in df.select("year", "month").distinct().orderBy("year", "month").collect()]
 
 
+def replace_gold(spark: SparkSession, silver: DataFrame, store: GoldStore) -> DataFrame:
+    """Rebuild Gold from every Silver month and put it in place of what the store holds, in one switch.
+
+    Until the switch, readers see the old history and state; a failed or stopped run
+    changes nothing for them.
+    """
+    part = new_part(store)
+    rebuild_gold(spark, silver, GoldStore(store.root, part, part))
+    switch(spark, store, part, part)
+    return read_current(spark, store)
+
+
 def rebuild_gold(spark: SparkSession, silver: DataFrame, store: GoldStore) -> DataFrame:
     """Rebuild Gold from every Silver month, oldest first, into an empty store.
 
@@ -450,14 +386,15 @@ def rebuild_gold(spark: SparkSession, silver: DataFrame, store: GoldStore) -> Da
     the months where the key is new or its measures change.  Those rows are
     that month's snapshot; a changed key keeps the year and month of its first
     row.  Raises when the store already holds commits, so an old history is
-    never extended; rebuild into a new location and switch readers to it.
+    never extended; ``replace_gold`` puts a rebuilt store in its place.
     """
+    store = live(spark, store)
     if read_commits(spark, store).limit(1).count() > 0:
         raise ValueError(f"Gold store {store.root} is not empty")
     months = months_of(silver)
     if not months:
         return read_current(spark, store)
-    start = _next_commit_time(read_commits(spark, store), None)
+    start = next_commit_time(read_commits(spark, store), None)
     plan = [
         (y, m, secrets.randbits(63), start + dt.timedelta(milliseconds=i), "overwrite", y, m)
         for i, (y, m) in enumerate(months)
@@ -585,7 +522,7 @@ def compact_month(
     before_files = month_file_count(spark, root, year, month)
     month_rows = read_month(read_partitioned(spark, root, schema), year, month)
     month_rows.write.mode("errorifexists").parquet(staging_root)
-    copy = spark.read.schema(schema).parquet(staging_root)
+    copy = spark.read.schema(month_rows.schema).parquet(staging_root)
     rows = replace_month(copy, root, year, month, compact=True, rows_per_file=rows_per_file)
     after_files = month_file_count(spark, root, year, month)
     return spark.createDataFrame(

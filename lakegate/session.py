@@ -7,9 +7,11 @@ the session, so every executor sees them and they survive a lost executor.
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,3 +64,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run's own tables."""
     return f"{checkpoint_root(spark)}/lakegate-{label}-{uuid.uuid4().hex[:12]}"
+
+
+def few_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A handful of rows of text and whole numbers, made without starting Python workers."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakegate.sources.columns import note_columns
+
 
 def partition_path(root: str, year: str, month: str) -> str:
     return f"{root.rstrip('/')}/year={year}/month={month}"
@@ -32,9 +34,11 @@ def replace_month(
     ``df`` holds that month's rows (its ``year`` and ``month`` columns are set
     to the month).  With ``compact``, rows pass through a rebalance that
     adaptive execution sizes to its advisory partition size, so a small month
-    becomes a few files and a large one still writes in parallel.
+    becomes a few files and a large one still writes in parallel.  Columns that
+    the table has not had before are noted first, so that readers find them.
     """
     data = df.withColumns({"year": F.lit(year), "month": F.lit(month)})
+    note_columns(df.sparkSession, root, data.schema)
     if compact:
         data = data.hint("rebalance")
     obs = Observation(f"rows_{year}_{month}")
@@ -53,3 +57,16 @@ def replace_month(
 def append_month(df: DataFrame, root: str, year: str, month: str) -> None:
     """Append rows under one month's folder, never touching earlier files."""
     df.drop("year", "month").write.mode("append").parquet(partition_path(root, year, month))
+
+
+def write_month_part(df: DataFrame, root: str, name: str) -> None:
+    """Add rows to the months of a ``year=/month=`` table without touching those that are there.
+
+    Each month gets a folder of the given name, so writing the same part again
+    overwrites its own rows only.  The folder is no partition level: a month may
+    hold such folders beside plain files, and replacing the month replaces both.
+    """
+    note_columns(df.sparkSession, root, df.schema)
+    for year, month in [tuple(r) for r in df.select("year", "month").distinct().collect()]:
+        rows = df.where((F.col("year") == year) & (F.col("month") == month)).drop("year", "month")
+        rows.write.mode("overwrite").parquet(f"{partition_path(root, year, month)}/{name}")

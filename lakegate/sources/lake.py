@@ -8,12 +8,16 @@ partition columns so the scan lists and opens only that month's folder.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakegate import schemas
-from lakegate.functions.csvline import BRONZE_FILE_READ_OPTIONS
+from lakegate.functions.csvline import BRONZE_FILE_READ_OPTIONS, folder_part
+from lakegate.sources.columns import grown_schema, with_others
 
 TABLE_COLUMNS = {
     "raw_events": schemas.EVENT_COLUMNS,
@@ -53,11 +57,44 @@ def read_partitioned(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A Hive-partitioned store with a declared schema; partition columns stay text."""
+    """A Hive-partitioned store with a declared schema; partition columns stay text.
+
+    Of a Parquet store, the columns that its loads have added follow the declared ones.
+    """
+    if fmt == "parquet":
+        schema = grown_schema(spark, root, schema)
     reader = spark.read.schema(schema).format(fmt).option("basePath", root)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    return reader.load(root).select(*schema.fieldNames())
+    return reader.load(root).select(*map(quoted, schema.fieldNames()))
+
+
+def quoted(name: str) -> str:
+    """A column name for ``select``, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _other_columns(spark: SparkSession, root: str, path: str) -> list[T.StructField]:
+    """Every column in the Parquet files under ``path``, from their footers."""
+    try:
+        return spark.read.option("basePath", root).option("mergeSchema", "true").parquet(path).schema.fields
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
+            raise
+        return []
+
+
+def read_event_files(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Events of single Parquet files under ``year=/month=`` folders, undeclared columns included.
+
+    Takes the files' addresses as ``_metadata.file_path`` gives them.
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(*map(unquote, files))
+    path = F.col("_metadata.file_path")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in schemas.EVENT_DATA_SCHEMA if f.name not in df.columns}
+    folders = {c: folder_part(path, c) for c in schemas.PARTITION_COLUMNS if c not in df.columns}
+    others = [quoted(c) for c in df.columns if c not in schemas.EVENT_COLUMNS]
+    return df.withColumns(missing | folders).select(*schemas.EVENT_COLUMNS, *others)
 
 
 def read_bronze(
@@ -67,13 +104,18 @@ def read_bronze(
 
     The schema is declared, never inferred, so ``event_time`` stays text and
     ``month`` keeps its leading zero.  With a year and month, only that
-    folder is listed and read.
+    folder is read.  Columns of Parquet files beyond the declared ones follow
+    them; finding those reads the footer of each file, so name the month where
+    only one is needed.
     """
-    opts = {"header": "true", **BRONZE_FILE_READ_OPTIONS} if fmt == "csv" else None
-    df = read_partitioned(spark, root, schemas.EVENT_SCHEMA, fmt, opts)
-    if year is not None:
-        df = read_month(df, year, month)
-    return df
+    schema, options = schemas.EVENT_SCHEMA, {}
+    if fmt == "csv":
+        options = {"header": "true", **BRONZE_FILE_READ_OPTIONS}
+    else:
+        path = root if year is None else f"{root.rstrip('/')}/year={year}/month={month}"
+        schema = with_others(schema, _other_columns(spark, root, path))
+    df = read_partitioned(spark, root, schema, fmt, options)
+    return df if year is None else read_month(df, year, month)
 
 
 def file_manifest(events: DataFrame) -> DataFrame:
