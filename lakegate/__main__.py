@@ -3,7 +3,7 @@
     python -m lakegate quality   --bronze ROOT --lake ROOT --year 2024 --month 03 [--format csv]
     python -m lakegate gold      --lake ROOT --year 2024 --month 03 [--table NAME]
     python -m lakegate backfill  --bronze ROOT --lake ROOT
-    python -m lakegate rebuild   --lake ROOT --into NEW_GOLD_ROOT
+    python -m lakegate rebuild   --lake ROOT [--into NEW_GOLD_ROOT]
     python -m lakegate report    NAME --tables FOLDER [--limit N]
     python -m lakegate views     --lake ROOT [--lasting]
     python -m lakegate stream-gate    --bronze ROOT --lake ROOT --checkpoint DIR [--files-per-batch N]
@@ -22,9 +22,8 @@ import argparse
 import inspect
 
 from lakegate.plans import jobs, lake_queries, reports, views
+from lakegate.plans.gold_store import live
 from lakegate.session import build_session
-from lakegate.sinks.partitions import partition_path
-from lakegate.sources.csv_files import read_raw_bronze
 from lakegate.sources.lake import read_bronze
 
 
@@ -60,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
     b.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     r = sub.add_parser("rebuild", help="rebuild Gold from all Silver months into a new store")
     r.add_argument("--lake", required=True)
-    r.add_argument("--into", required=True)
+    r.add_argument("--into", help="a new store; without it the lake's own Gold is replaced in one switch")
     rep = sub.add_parser("report", help="print one report over a folder of <table>.parquet tables")
     rep.add_argument("name", choices=sorted(_report_functions()))
     rep.add_argument("--tables", required=True)
@@ -85,16 +84,13 @@ def main(argv: list[str] | None = None) -> None:
     if a.cmd == "quality":
         lake = jobs.LakeLayout(a.lake)
         if a.format == "csv":
-            raw = read_raw_bronze(spark, partition_path(a.bronze, a.year, a.month))
-            bronze = raw.events
-            kept = jobs.keep_malformed_lines(raw.malformed, lake, [(a.year, a.month)])
-            print(f"malformed lines written to {lake.malformed_lines}: {kept}")
+            log = jobs.load_raw_month(spark, a.bronze, lake, a.year, a.month, a.job_name)
+            if log is None:
+                raise SystemExit(f"no line of {a.year}-{a.month} is an event; see {lake.malformed_lines}")
         else:
-            bronze = read_bronze(spark, a.bronze, a.format)
-        jobs.bronze_to_silver_month(
-            spark, bronze, lake, a.year, a.month, job_name=a.job_name, source_root=a.bronze,
-            persist_month=a.format == "csv",
-        ).show(truncate=False)
+            bronze = read_bronze(spark, a.bronze, year=a.year, month=a.month)
+            log = jobs.bronze_to_silver_month(spark, bronze, lake, a.year, a.month, job_name=a.job_name, source_root=a.bronze)
+        log.show(truncate=False)
     elif a.cmd == "gold":
         lake = jobs.LakeLayout(a.lake)
         store = jobs.GoldStore(lake.gold)
@@ -105,24 +101,20 @@ def main(argv: list[str] | None = None) -> None:
             jobs.register_gold(spark, store, a.table)
     elif a.cmd == "backfill":
         lake = jobs.LakeLayout(a.lake)
+        store = jobs.GoldStore(lake.gold)
         if a.format == "csv":
-            raw = read_raw_bronze(spark, a.bronze)
-            bronze = raw.events
-            kept = jobs.keep_malformed_lines(raw.malformed, lake, jobs.months_of(bronze))
-            print(f"malformed lines written to {lake.malformed_lines}: {kept}")
+            out = jobs.raw_backfill(spark, a.bronze, lake, store)
         else:
-            bronze = read_bronze(spark, a.bronze, a.format)
-        out = jobs.monthly_backfill(spark, bronze, lake, jobs.GoldStore(lake.gold))
+            out = jobs.monthly_backfill(spark, read_bronze(spark, a.bronze), lake, store)
         out.groupBy("year", "month").count().orderBy("year", "month").show()
     elif a.cmd == "rebuild":
         lake = jobs.LakeLayout(a.lake)
-        jobs.rebuild_gold(spark, jobs.read_silver(spark, lake), jobs.GoldStore(a.into)).groupBy(
-            "year", "month"
-        ).count().orderBy("year", "month").show()
+        rebuild, root = (jobs.rebuild_gold, a.into) if a.into else (jobs.replace_gold, lake.gold)
+        rebuild(spark, jobs.read_silver(spark, lake), jobs.GoldStore(root)).groupBy("year", "month").count().orderBy("year", "month").show()
     elif a.cmd == "views":
         lake = jobs.LakeLayout(a.lake)
         create = views.create_lasting_views if a.lasting else views.create_reporting_views
-        create(spark, views.store_locations(lake.silver, lake.quarantine, jobs.GoldStore(lake.gold).current))
+        create(spark, views.store_locations(lake.silver, lake.quarantine, live(spark, jobs.GoldStore(lake.gold)).current))
         for name in views.REPORTING_VIEWS:
             spark.table(name).orderBy("year", "month").show(truncate=False)
     elif a.cmd == "stream-gate":

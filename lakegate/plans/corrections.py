@@ -16,7 +16,7 @@ from lakegate.functions import rules as R
 from lakegate.functions.rules import EVENT_TYPES, SHOP_RULES, Rule, one_of
 from lakegate.plans.jobs import LakeLayout, read_quarantine, read_silver
 from lakegate.sinks.journal import Journal
-from lakegate.sinks.month_loads import finish_load, start_load
+from lakegate.sinks.month_loads import start_load
 from lakegate.sources.lake import quoted, read_bronze, read_month
 
 ERASURE_SCHEMA = "layer string, year string, month string, rows_before bigint, rows_erased bigint, rows_left bigint"
@@ -46,14 +46,12 @@ def erase_users(spark: SparkSession, lake: LakeLayout, users: DataFrame) -> Data
         hit = [(r.year, r.month) for r in counts if r.erased]
         in_hit = F.concat_ws("-", "year", "month").isin([f"{y}-{m}" for y, m in hit])
         kept = events.where(in_hit).join(ids, "user_id", "left_anti").select(*map(quoted, events.columns))
-        journal.replace_months(kept, root, hit)
+        journal.replace_months(kept, root, hit, lake.silver if layer == "bronze" else None)
         if layer == "bronze":
             rewritten = hit
-    loads = [(y, m, start_load(read_month(layers["bronze"][1], y, m), lake.silver, y, m)) for y, m in rewritten]
+    for year, month in rewritten:  # streams keep away until the months are settled again
+        start_load(read_month(layers["bronze"][1], year, month), lake.silver, year, month)
     journal.carry_out()
-    for year, month, _ in loads:
-        bronze = read_bronze(spark, lake.bronze, year=year, month=month)
-        finish_load(spark, lake.silver, year, month, start_load(bronze, lake.silver, year, month))
     return spark.createDataFrame(report, ERASURE_SCHEMA)
 
 

@@ -50,7 +50,8 @@ from lakegate.sinks.month_loads import finish_load, start_load
 from lakegate.sinks.partitions import append_month, partition_path, replace_month
 from lakegate.sources import catalog
 from lakegate.sources.columns import exists
-from lakegate.sources.lake import read_bronze, read_month, read_partitioned
+from lakegate.sources.csv_files import read_raw_bronze
+from lakegate.sources.lake import folder_months, read_bronze, read_month, read_partitioned
 
 QUARANTINE_ROWS_PER_FILE = 1_000_000
 
@@ -442,6 +443,36 @@ def rebuild_gold_by_loads(spark: SparkSession, silver: DataFrame, store: GoldSto
     return read_current(spark, store)
 
 
+def load_raw_month(
+    spark: SparkSession, bronze_root: str, lake: LakeLayout, year: str, month: str, job_name: str = "events-bronze-to-silver"
+) -> DataFrame | None:
+    """Run the quality job on one folder of raw CSV uploads, keeping its malformed lines.
+
+    Only that folder is read.  Returns the run's log rows, or nothing when every line is malformed.
+    """
+    raw = read_raw_bronze(spark, partition_path(bronze_root, year, month))
+    keep_malformed_lines(raw.malformed, lake, [(year, month)])
+    if raw.events.isEmpty():
+        return None
+    return bronze_to_silver_month(
+        spark, raw.events, lake, year, month, job_name=job_name, source_root=bronze_root, persist_month=True, streamed=False
+    )
+
+
+def raw_backfill(spark: SparkSession, bronze_root: str, lake: LakeLayout, store: GoldStore) -> DataFrame:
+    """Load every folder of raw CSV uploads that Gold has not taken in yet, oldest first."""
+    for year, month in folder_months(spark, bronze_root):
+        if (year, month) not in loaded_months(spark, store) and load_raw_month(spark, bronze_root, lake, year, month):
+            silver_to_gold_month(spark, read_silver(spark, lake), store, year, month)
+    return read_current(spark, store)
+
+
+def loaded_months(spark: SparkSession, store: GoldStore) -> set[tuple[str, str]]:
+    """Silver months that have a Gold commit."""
+    named = read_commits(spark, store).where("source_year is not null").select("source_year", "source_month")
+    return {tuple(r) for r in named.distinct().collect()}
+
+
 def monthly_backfill(
     spark: SparkSession,
     bronze: DataFrame,
@@ -455,10 +486,7 @@ def monthly_backfill(
     A month that already has a Gold commit is skipped, so a stopped backfill
     resumes at the first month without one.  Returns Gold's final state.
     """
-    loaded = {
-        (r.source_year, r.source_month)
-        for r in read_commits(spark, store).where(F.col("source_year").isNotNull()).select("source_year", "source_month").distinct().collect()
-    }
+    loaded = loaded_months(spark, store)
     for year, month in months_of(bronze):
         if (year, month) in loaded:
             continue
@@ -467,6 +495,16 @@ def monthly_backfill(
     return read_current(spark, store)
 
 
+def month_totals(spark: SparkSession, lake: LakeLayout) -> DataFrame:
+    """Per month found in Silver or Quarantine: rows in each, and the price of all Silver events."""
+    silver = read_silver(spark, lake).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("valid_records"), revenue.repeatable_sum("price").alias("monthly_revenue_all_events")
+    )
+    bad = read_quarantine(spark, lake).groupBy("year", "month").agg(F.count(F.lit(1)).alias("quarantined_records"))
+    counted = silver.join(bad, ["year", "month"], "full").fillna(0, ["valid_records", "quarantined_records"])
+    return counted.select("year", "month", "valid_records", "quarantined_records", "monthly_revenue_all_events")
+
+
 def publish_month(
     spark: SparkSession,
     silver: DataFrame,

@@ -118,6 +118,14 @@ def read_bronze(
     return df if year is None else read_month(df, year, month)
 
 
+def folder_months(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """The ``year=/month=`` folders under ``root`` that hold files of any kind, oldest first; no file is opened."""
+    files = spark.read.format("binaryFile").option("basePath", root).option("recursiveFileLookup", "true").load(root)
+    path = F.col("path")
+    months = files.select(folder_part(path, "year").alias("year"), folder_part(path, "month").alias("month")).distinct()
+    return sorted(tuple(r) for r in months.where("year is not null and month is not null").collect())
+
+
 def file_manifest(events: DataFrame) -> DataFrame:
     """Per (year, month) folder and file (by name) of a Bronze frame: rows and bytes on storage.
 

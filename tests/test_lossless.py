@@ -63,6 +63,11 @@ def test_backfill_keeps_malformed_csv_lines(spark, tmp_path, monkeypatch):
     lake = jobs.LakeLayout(str(tmp_path / "lake"))
     assert jobs.read_silver(spark, lake).count() == 1
     assert [(r.line_no, r.field_count) for r in spark.read.parquet(lake.malformed_lines).collect()] == [(3, 9)]
+    only_bad = tmp_path / "bronze/year=2024/month=04"
+    only_bad.mkdir()
+    (only_bad / "g.csv").write_text(f"{schemas.CSV_HEADER}\n{good},extra\n")
+    main(["backfill", "--bronze", str(tmp_path / "bronze"), "--lake", str(tmp_path / "lake"), "--format", "csv"])
+    assert spark.read.parquet(lake.malformed_lines).count() == 2
 
 
 def test_streams_and_batch_loads_share_a_lake(spark, tmp_path):
