@@ -93,7 +93,7 @@ def telling_features(labelled: DataFrame, most: int) -> list[str]:
 
 
 def _bags(features: list[str]):
-    """Per document its label, sentence count, and (sentence, feature) pairs for the features that tell."""
+    """Per document its label, sentence count, and the sentence and feature of each word part that tells, as 32-bit numbers."""
     number = {f: i for i, f in enumerate(features)}
 
     def bag(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -108,8 +108,8 @@ def _bags(features: list[str]):
                     for f in word_features(word)
                     if f in number
                 ]
-                rows.append((toxic, len(sentences), [s for s, _ in pairs], [f for _, f in pairs]))
-            yield pd.DataFrame(rows, columns=["toxic", "sentences", "sentence", "feature"])
+                rows.append((toxic, len(sentences), np.array(pairs, "<i4").reshape(-1, 2).T.tobytes()))
+            yield pd.DataFrame(rows, columns=["toxic", "sentences", "pairs"])
 
     return bag
 
@@ -117,17 +117,19 @@ def _bags(features: list[str]):
 def train(bags: pd.DataFrame, features: list[str], steps: int = 400, decay: float = 1e-4) -> SentenceModel:
     """Fit sentence weights to document labels by gradient descent (Adam) on the noisy-or likelihood."""
     toxic = bags["toxic"].to_numpy(float)
-    owner = np.repeat(np.arange(len(bags)), bags["sentence"].map(len))
-    sentence = np.concatenate([*bags["sentence"], []]).astype(np.int64)
-    feature = np.concatenate([*bags["feature"], []]).astype(np.int64)
-    keys, row = np.unique(owner << 32 | sentence, return_inverse=True)
-    document = keys >> 32
+    pairs = [np.frombuffer(p, "<i4").reshape(2, -1) for p in bags["pairs"]]
+    feature = np.concatenate([np.zeros(0, np.int64), *(p[1] for p in pairs)])
+    # Pairs come in order of document and sentence, so each change starts a new sentence.
+    starts = [np.diff(p[0], prepend=-1) > 0 for p in pairs]
+    row = np.cumsum(np.concatenate([np.zeros(0, bool), *starts])) - 1
+    document = np.repeat(np.arange(len(bags)), [int(s.sum()) for s in starts])
+    del pairs, starts
     plain = bags["sentences"].to_numpy(float) - np.bincount(document, minlength=len(bags))
     theta = np.concatenate([np.full(len(features), 0.5), [-7.0, -4.0]])
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
         w, bias, leak = theta[:-2], theta[-2], theta[-1]
-        odds = np.clip(bias + np.bincount(row, w[feature], len(keys)), -50, 50)
+        odds = np.clip(bias + np.bincount(row, w[feature], len(document)), -50, 50)
         hazard = np.logaddexp(0, leak) + plain * np.logaddexp(0, bias) + np.bincount(document, np.logaddexp(0, odds), len(bags))
         pull = (1 - toxic - toxic / np.expm1(np.clip(hazard, 1e-9, 50))) / len(bags)
         chance = 1 / (1 + np.exp(-odds))
@@ -159,7 +161,7 @@ def fit(documents: DataFrame, labels: DataFrame, most_features: int = 5_000, mos
     share = min(1.0, most_documents / labelled.count())
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     bags = sample.select("text", "toxic").mapInPandas(
-        _bags(features), "toxic int, sentences int, sentence array<int>, feature array<int>"
+        _bags(features), "toxic int, sentences int, pairs binary"
     )
     return train(bags.toPandas(), features)
 
