@@ -16,6 +16,16 @@ from lakegate.llm.common import read, texts
 from lakegate.llm.toxicity import in_fold
 
 _WORD = re.compile(r"[^\W\d_]+")
+
+
+def letter_words(text: str) -> list[str]:
+    """Lower-cased runs of letters; other numbers, such as fractions and Roman numerals, are no letters."""
+    words = _WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return [w for w in ("".join(filter(str.isalpha, w)) for w in words) if w]
+
+
 LONGEST = 4
 
 
@@ -45,7 +55,7 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     found: dict[str, Counter] = {}
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"], strict=True):
-            found.setdefault(lang, Counter()).update(_WORD.findall(text.lower()))
+            found.setdefault(lang, Counter()).update(letter_words(text))
         if sum(map(len, found.values())) > 500_000:
             yield _parts(found)
             found = {}
@@ -70,18 +80,20 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> tuple[list[str], np.ndarray]:
     """The ``most`` frequent items that occur twice or more, with smoothed log frequencies."""
+    names = [f"n{i}" for i in range(len(languages))]  # a language may be called anything
     table = (
         counts.groupBy("item")
         .pivot("lang", languages)
         .agg(F.sum("n"))
+        .toDF("item", *names)
         .na.fill(0)
-        .withColumn("all", sum(F.col(f"`{name}`") for name in languages))
+        .withColumn("all", sum(F.col(name) for name in names))
         .where("all > 1")
         .orderBy(F.desc("all"), "item")
         .limit(most)
         .toPandas()
     )
-    seen = table[languages].to_numpy(float).reshape(-1, len(languages)) + 0.5
+    seen = table[names].to_numpy(float).reshape(-1, len(languages)) + 0.5
     return list(table["item"]), np.log(seen / seen.sum(axis=0)).astype(np.float32)
 
 
@@ -146,7 +158,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch["text"]:
-                words = _WORD.findall((text or "").lower())
+                words = letter_words(text or "")
                 if not words or scores is None:
                     found.append(("und", 0.0))
                     continue
