@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +59,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """Word to 64-bit hash, the same in every process; forgets all words past ``limit``."""
 
-    def __init__(self, limit: int = 400_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 
@@ -71,6 +73,13 @@ class WordHashes(dict):
         return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
 
 
+def slices(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that what is made of them stays small too."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.iloc[first : first + rows]
+
+
 def with_ids(documents: DataFrame, ids: DataFrame, how: str = "left_semi", small: int = 1_000_000) -> DataFrame:
     """Join documents with a table of one row per ``doc_id``.
 

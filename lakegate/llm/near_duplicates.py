@@ -18,11 +18,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import MIX, WordHashes, mixed, partitions, read, stored, texts, with_ids
+from lakegate.llm.common import MIX, WordHashes, mixed, partitions, read, slices, stored, texts, with_ids
 from lakegate.llm.components import connected
+from lakegate.llm.quality import kth_largest
 
 LOW = np.uint64(0xFFFFFFFF)
-_FLUSH = 2_000_000
+_FLUSH = 1_000_000
 
 
 class _Words(WordHashes):
@@ -117,7 +118,7 @@ def _describe(width: int, percent: int, order: _Order):
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Words()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 found = shingles(text, hashes, width)
@@ -133,7 +134,7 @@ def _prefixes(width: int, percent: int, order: _Order):
 
     def post(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Words()
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(text, hashes, width) for text in batch["text"]]
             keys = [order.first(s, prefix_length(len(s), percent)) if len(s) else np.zeros(0, np.int64) for s in sets]
             counts = [len(k) for k in keys]
@@ -206,7 +207,7 @@ def _still_apart(entries: DataFrame) -> DataFrame:
 def _sets(width: int):
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = _Words()
-        for batch in batches:
+        for batch in slices(batches):
             yield pd.DataFrame({"id": batch["doc_id"], "found": [shingles(t, hashes, width).tobytes() for t in batch["text"]]})
 
     return collect
@@ -242,7 +243,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
     distinct shingles; ``component_id`` is the smallest id reachable by links.
     Null, empty and blank texts have no shingles and no links.  Repeated rows of a document get the same component.
 
-    The ``most_common`` shingles are sent to all tasks to order the sets.  That
+    Up to ``most_common`` shingles are sent to all tasks to order the sets.  That
     bounds the list, not the result: any order finds the same links.
     """
     documents = texts(documents)
@@ -251,7 +252,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 75, mos
         _shingle_counts(width, buckets), "bucket int, once binary, more binary, times binary"
     )
     repeated = stored(counted.groupBy("bucket").applyInPandas(_repeated, "shingle long, documents long"), "repeated")
-    top = repeated.where("documents >= 10").orderBy(F.desc("documents"), "shingle").limit(most_common).select("shingle").toPandas()
+    often = repeated.where("documents >= 10")
+    if often.count() > most_common:
+        often = often.where(F.col("documents") > kth_largest(often, "documents", most_common))
+    top = often.toPandas().sort_values(["documents", "shingle"], ascending=[False, True])
     order = _Order(top["shingle"].to_numpy(np.int64), buckets)
 
     kind = "doc_id long, size long, set_id binary, prefix_id binary"

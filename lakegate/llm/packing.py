@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import read, stored, texts
+from lakegate.llm.common import read, slices, stored, texts
 from lakegate.llm.tokens import TokenEncoder, default_vocabulary
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -36,7 +36,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = TokenEncoder(vocabulary)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, ids in zip(batch["doc_id"], encoder.encode([t or "" for t in batch["text"]]), strict=True):
                 ids += end

@@ -95,7 +95,7 @@ def refined_buckets(text: np.ndarray, room: np.ndarray, depth: int) -> np.ndarra
     starts where the known prefix ends, which doubles what is known.  Suffixes
     alone in their bucket are done, and their pointers serve all later sorts.
     """
-    padded = np.concatenate([text, np.zeros(8, np.uint8)]).astype(np.uint64)
+    padded = np.concatenate([text, np.zeros(8, np.uint8)])
     keys = np.zeros(len(text), np.uint64)
     for i in range(8):
         keys = keys << np.uint64(8) | padded[i : i + len(text)]
@@ -128,9 +128,9 @@ def _compare_group(key: tuple[int], group: pd.DataFrame) -> pd.DataFrame:
     """Spans of windows that start at two or more places among the surroundings of a group."""
     sizes = group["data"].map(len).to_numpy()
     text = np.frombuffer(b"".join(group["data"]), np.uint8)
-    row = np.repeat(np.arange(len(group)), sizes)
-    inside = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    room = sizes[row] - inside
+    row = np.repeat(np.arange(len(group), dtype=np.int32), sizes)
+    inside = np.arange(len(text), dtype=np.int32) - np.repeat((np.cumsum(sizes) - sizes).astype(np.int32), sizes)
+    room = np.repeat(sizes.astype(np.int32), sizes) - inside
     starts = np.flatnonzero(room >= WINDOW)
     bucket = refined_buckets(text, room, WINDOW)[starts]
     document = group["doc_id"].to_numpy()[row[starts]]
@@ -167,7 +167,7 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=["window", "doc_id", "start"])
 
 
-def repeated_spans(documents: DataFrame, group_rows: int = 8_000, most_in_group: int = 50_000) -> DataFrame:
+def repeated_spans(documents: DataFrame, group_rows: int = 2_000, most_in_group: int = 8_000) -> DataFrame:
     """Byte spans ``doc_id, start, stop`` that together cover every repeated window; they may overlap.
 
     A gram with more than ``most_in_group`` different surroundings would be too

@@ -41,11 +41,23 @@ def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def special_tokens(vocabulary: str) -> dict[str, bytes]:
+    """Special tokens of a vocabulary file with their ids as little-endian 32-bit integers."""
+    with open(vocabulary, encoding="utf-8") as f:
+        return {t["content"]: t["id"].to_bytes(4, "little") for t in json.load(f)["added_tokens"]}
+
+
 class TokenEncoder:
-    """Encodes batches of texts; remembers chunks between batches up to ``max_chunks``."""
+    """Encodes batches of texts; remembers chunks between batches up to ``max_chunks``.
 
-    def __init__(self, vocabulary: str, max_chunks: int = 500_000):
+    A special token written out in a text gives its own id, as ``tokenizers`` has it.
+    Without ``marks`` it is ordinary text, so that no text can pretend to end.
+    """
+
+    def __init__(self, vocabulary: str, max_chunks: int = 150_000, marks: bool = True):
         self.encoding = load_encoding(vocabulary)
+        self.marks = special_tokens(vocabulary) if marks else {}
+        self.mark = re.compile("(" + "|".join(map(re.escape, self.marks)) + ")") if self.marks else None
         self.max_chunks = max_chunks
         self.chunks: dict[str, bytes] = {}
         sizes = np.zeros(self.encoding.max_token_value + 1, np.int64)
@@ -65,7 +77,7 @@ class TokenEncoder:
 
     def _parts(self, texts: Sequence[str]) -> list[tuple[bytes, list[str]]]:
         """For each text the ids of its beginning and the chunks that follow, all of which are known then."""
-        split = [None if _UNSAFE_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [None if _UNSAFE_SPACE.search(t) or self._marked(t) else t.split(" ") for t in texts]
         if len(self.chunks) > self.max_chunks:
             self.chunks.clear()
         unseen: set[str] = set()
@@ -78,7 +90,16 @@ class TokenEncoder:
             for text, words in zip(texts, split, strict=True)
         ]
 
+    def _marked(self, text: str) -> bool:
+        return self.mark is not None and self.mark.search(text) is not None
+
     def _whole(self, text: str) -> bytes:
+        if self._marked(text):
+            parts = self.mark.split(text)
+            return b"".join(self.marks[p] if i % 2 else self._plain(p) for i, p in enumerate(parts))
+        return self._plain(text)
+
+    def _plain(self, text: str) -> bytes:
         return self.encoding.encode_to_numpy(text).astype("<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:

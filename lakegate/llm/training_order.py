@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import MIX, mixed, new_folder, read, stored, texts
+from lakegate.llm.common import MIX, mixed, new_folder, read, slices, stored, texts
 from lakegate.llm.tokens import TokenEncoder, default_vocabulary
 
 #: Records end in one more 16-bit zero, the shard writer's separator.
@@ -47,8 +47,8 @@ def _lengths(vocabulary: str):
     """Place and length of each document in its partition's token stream."""
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, at, part = TokenEncoder(vocabulary), 0, TaskContext.get().partitionId()
-        for batch in batches:
+        encoder, at, part = TokenEncoder(vocabulary, marks=False), 0, TaskContext.get().partitionId()
+        for batch in slices(batches):
             sizes = np.array(encoder.lengths([t or "" for t in batch["text"]]), np.int64) + 1
             ends = at + np.cumsum(sizes)
             at = int(ends[-1]) if len(ends) else at
@@ -63,7 +63,7 @@ def _records(vocabulary: str, length: int, end_id: int, firsts: dict[int, int],
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part = TaskContext.get().partitionId()
-        encoder, rest, made = TokenEncoder(vocabulary), b"", 0
+        encoder, rest, made = TokenEncoder(vocabulary, marks=False), b"", 0
 
         def numbered(stream: bytes) -> pd.DataFrame:
             n = len(stream) // (2 * length)
@@ -102,7 +102,7 @@ def write_training_order(
 
     File ``part-<shard>`` holds slots from ``shard * shard_sequences`` on; a
     record is ``length`` little-endian 16-bit ids and one zero.  Every document
-    ends with ``end_id``, also an empty or null one.  Per row and sequence it
+    ends with ``end_id``, also an empty or null one; the same mark written in a text stays text.  Per row and sequence it
     reaches: ``doc_id, piece, slot, offset, length, shard, byte_offset``.
 
     ``documents`` must come straight from files: it is read twice, to count and

@@ -67,12 +67,16 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_token_ids_equal_the_tokenizers_library(texts):
+@pytest.mark.parametrize("marks", [True, False])
+def test_token_ids_equal_the_tokenizers_library(texts, marks):
     reference = Tokenizer.from_file(default_vocabulary())
-    reference.encode_special_tokens = True
-    samples = [*texts.values(), "a \n \n b", "don't  stop'll 12ab\t q", " x", "\n b"]
-    got = [np.frombuffer(ids, "<u4").tolist() for ids in TokenEncoder(default_vocabulary(), max_chunks=3).encode(samples)]
-    assert got == [e.ids for e in reference.encode_batch(samples, add_special_tokens=False)]
+    reference.encode_special_tokens = not marks
+    samples = [*texts.values(), "a \n \n b", "don't  stop'll 12ab\t q", " x", "\n b", "a <|endoftext|> y", "<|endoftext|><|endoftext|> "]
+    encoder = TokenEncoder(default_vocabulary(), max_chunks=3, marks=marks)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(samples)] == [
+        e.ids for e in reference.encode_batch(samples, add_special_tokens=False)
+    ]
+    assert encoder.lengths(samples) == [len(ids) // 4 for ids in encoder.encode(samples)]
 
 
 def test_token_counts_equal_a_unigram_tokenizer(spark, documents, texts):
@@ -249,7 +253,7 @@ def test_training_order_reads_back_every_document(spark, documents, texts):
     places = training_order.write_training_order(documents, folder, key=9, length=64, shard_sequences=50).toPandas()
     records = np.concatenate([training_order.read_shard(spark, folder, s, 64) for s in range(places["shard"].max() + 1)])
     assert set(places["slot"]) == set(range(len(records)))
-    ids = dict(zip(texts, TokenEncoder(default_vocabulary()).encode(list(texts.values())), strict=True))
+    ids = dict(zip(texts, TokenEncoder(default_vocabulary(), marks=False).encode(list(texts.values())), strict=True))
     for doc_id, pieces in places.sort_values("piece").groupby("doc_id"):
         got = np.concatenate([records[p.slot, p.offset : p.offset + p.length] for p in pieces.itertuples()])
         assert got.tolist() == [*np.frombuffer(ids.pop(doc_id), "<u4"), 50_256]
@@ -307,3 +311,11 @@ def test_resampling_keeps_good_documents(spark, sf001, documents):
 def test_kth_largest(spark, k):
     values = [3.5, -1e9, 3.5, 3.5, 0.0, 1e-9, 8.0, 2.0, 2.0, 1e12]
     assert quality.kth_largest(spark.createDataFrame([(v,) for v in values], "v double"), "v", k) == sorted(values)[-k]
+
+
+def test_numbers_are_no_letters_and_languages_may_have_any_name(spark):
+    rows = [(i, " ".join(prose(i % 2, 50)), ("item", "a`b")[i % 2]) for i in range(20)]
+    rows += [(90, "½ ²", "item"), (91, "Ⅷ ① 12 _", None), (92, rows[0][1] + " ½", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r.lang_pred for r in language.identify(documents, language.fit(documents)).collect()}
+    assert (found[0], found[1], found[90], found[91], found[92]) == ("item", "a`b", "und", "und", "item")
