@@ -54,7 +54,7 @@ class TokenEncoder:
     Without ``marks`` it is ordinary text, so that no text can pretend to end.
     """
 
-    def __init__(self, vocabulary: str, max_chunks: int = 150_000, marks: bool = True):
+    def __init__(self, vocabulary: str, max_chunks: int = 300_000, marks: bool = True):
         self.encoding = load_encoding(vocabulary)
         self.marks = special_tokens(vocabulary) if marks else {}
         self.mark = re.compile("(" + "|".join(map(re.escape, self.marks)) + ")") if self.marks else None
