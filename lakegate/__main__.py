@@ -1,6 +1,8 @@
 """Command line: run a monthly job or print a report.
 
     python -m lakegate quality   --bronze ROOT --lake ROOT --year 2024 --month 03 [--format csv]
+    python -m lakegate month     --lake ROOT --database NAME --year 2024 --month 03
+    python -m lakegate build     --bronze ROOT --lake ROOT --database NAME
     python -m lakegate gold      --lake ROOT --year 2024 --month 03 [--table NAME]
     python -m lakegate backfill  --bronze ROOT --lake ROOT
     python -m lakegate rebuild   --lake ROOT [--into NEW_GOLD_ROOT]
@@ -21,7 +23,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from lakegate.plans import jobs, lake_queries, reports, views
+from lakegate.plans import jobs, lake_queries, lake_tables, reports, views
 from lakegate.plans.gold_store import live
 from lakegate.session import build_session
 from lakegate.sources.lake import read_bronze
@@ -48,6 +50,15 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--month", required=True)
     q.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     q.add_argument("--job-name", default="events-bronze-to-silver")
+    m = sub.add_parser("month", help="take a month that arrived in the lake's Bronze table through all layers, by table name")
+    m.add_argument("--lake", required=True)
+    m.add_argument("--database", required=True)
+    m.add_argument("--year", required=True)
+    m.add_argument("--month", required=True)
+    c = sub.add_parser("build", help="build an empty lake and its catalog tables from raw CSV uploads")
+    c.add_argument("--bronze", required=True)
+    c.add_argument("--lake", required=True)
+    c.add_argument("--database", required=True)
     g = sub.add_parser("gold", help="upsert one Silver month into versioned Gold")
     g.add_argument("--lake", required=True)
     g.add_argument("--year", required=True)
@@ -91,6 +102,12 @@ def main(argv: list[str] | None = None) -> None:
             bronze = read_bronze(spark, a.bronze, year=a.year, month=a.month)
             log = jobs.bronze_to_silver_month(spark, bronze, lake, a.year, a.month, job_name=a.job_name, source_root=a.bronze)
         log.show(truncate=False)
+    elif a.cmd == "month":
+        report = lake_tables.run_month(spark, jobs.LakeLayout(a.lake), a.database, a.year, a.month)
+        report.orderBy("year", "month").show(truncate=False)
+    elif a.cmd == "build":
+        report = lake_tables.build_from_csv(spark, a.bronze, jobs.LakeLayout(a.lake), a.database)
+        report.orderBy("year", "month").show(truncate=False)
     elif a.cmd == "gold":
         lake = jobs.LakeLayout(a.lake)
         store = jobs.GoldStore(lake.gold)

@@ -148,3 +148,28 @@ def category_funnel(events: DataFrame) -> DataFrame:
         F.count_if(PURCHASE).alias("bought_sessions"),
     )
     return counts.withColumn("bought_share", F.col("bought_sessions") / F.col("viewed_sessions"))
+
+
+def buyer_retention(events: DataFrame) -> DataFrame:
+    """Per first month of buying and per later month with purchases: new buyers and those of them who bought again.
+
+    Buyers are reduced to one row per month in which they bought before their first
+    month is found.  Only the counts, one row per month, meet each other afterwards.
+    """
+    months = purchases(events).select("user_id", "year", "month").distinct()
+    bought = months.groupBy("user_id").agg(F.sort_array(F.collect_set(F.struct("year", "month"))).alias("months"))
+    pairs = bought.select(F.col("months")[0].alias("first"), F.explode("months").alias("active"))
+    counted = pairs.groupBy("first", "active").agg(F.count(F.lit(1)).alias("active_buyers"))
+    active = counted.select("active").distinct()
+    new = counted.where("first = active").select("first", F.col("active_buyers").alias("new_buyers"))
+    rows = new.join(active, F.col("active") >= F.col("first")).join(counted, ["first", "active"], "left")
+    rows = rows.fillna(0, ["active_buyers"])
+    return rows.select(
+        F.col("first.year").alias("first_year"),
+        F.col("first.month").alias("first_month"),
+        "active.year",
+        "active.month",
+        "new_buyers",
+        "active_buyers",
+        (F.col("active_buyers") / F.col("new_buyers")).alias("retention"),
+    )

@@ -334,8 +334,7 @@ def register_gold(spark: SparkSession, store: GoldStore, table: str) -> None:
     found = catalog.location(spark, table)
     if re.sub("^file:/+", "/", found) != re.sub("^file:/+", "/", store.current.rstrip("/")):
         raise ValueError(f"table {table} lies at {found}, not at {store.current}")
-    spark.catalog.recoverPartitions(table)
-    spark.catalog.refreshTable(table)
+    catalog.extend_table(spark, table, schemas.GOLD_SCHEMA)
 
 
 def seed_gold(spark: SparkSession, history: DataFrame, commits: DataFrame, store: GoldStore) -> None:

@@ -317,6 +317,31 @@ FROM (SELECT year, month, count(DISTINCT user_id) AS buyers FROM p GROUP BY ALL)
 JOIN (SELECT year, month, sum(u)::BIGINT AS s FROM d GROUP BY ALL) d2 USING (year, month)"""
 
 
+def buyer_retention(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Of the buyers who first bought in a month, how many bought in it and in each later month with purchases.
+
+    Purchases of Silver and the valid ones of Bronze count, by the folder they are filed under.
+    """
+    bronze = quality.passed_rows(read_table(spark, lake_dir, "raw_events"))
+    events = [df.select("event_type", "user_id", "year", "month") for df in (read_table(spark, lake_dir, "silver_events"), bronze)]
+    return revenue.buyer_retention(events[0].unionByName(events[1]))
+
+
+BUYER_RETENTION_SQL = f"""
+WITH p AS (SELECT DISTINCT user_id, year, month
+           FROM (SELECT user_id, year, month, event_type FROM silver_events
+                 UNION ALL SELECT user_id, year, month, event_type FROM raw_events WHERE {RULES_PASS_SQL})
+           WHERE event_type = 'purchase'),
+f AS (SELECT user_id, min(row(year, month)) AS first FROM p GROUP BY user_id),
+c AS (SELECT first, count(*) AS new_buyers FROM f GROUP BY first),
+m AS (SELECT DISTINCT year, month FROM p),
+a AS (SELECT first, year, month, count(*) AS n FROM p JOIN f USING (user_id) GROUP BY ALL)
+SELECT c.first[1] AS first_year, c.first[2] AS first_month, m.year, m.month, c.new_buyers,
+       coalesce(a.n, 0) AS active_buyers, coalesce(a.n, 0) / c.new_buyers AS retention
+FROM c JOIN m ON row(m.year, m.month) >= c.first
+LEFT JOIN a ON a.first = c.first AND a.year = m.year AND a.month = m.month"""
+
+
 def category_funnel(spark: SparkSession, lake_dir: str) -> DataFrame:
     """How many browsing sessions of each month and category go on to a cart and to a purchase."""
     return revenue.category_funnel(read_table(spark, lake_dir, "silver_events"))

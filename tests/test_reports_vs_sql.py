@@ -51,6 +51,7 @@ PAIRS = [
         "dq_row_outcomes",
         "dq_run_compare",
         "category_funnel",
+        "buyer_retention",
     ]
 ]
 
