@@ -9,10 +9,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakegate.llm.common import read, texts
+from lakegate.llm.common import read, stored, texts
 from lakegate.llm.toxicity import in_fold
 
 _WORD = re.compile(r"[^\W\d_]+")
@@ -78,39 +78,58 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield _parts(found)
 
 
+def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """About ``most`` items of each language: the most frequent ones, of those that occur twice or more.
+
+    Each language is ranked on its own, so a large one can't displace the words of a
+    small one.  Ranks come from the number of items on each level of frequency, not
+    from a sort; on the last level that has room, hashes choose the items.
+    """
+    ranked = counts.where("n > 1").withColumn("level", F.floor(16 * F.log2("n")))
+    levels = ranked.groupBy("lang", "level").agg(F.count(F.lit(1)).alias("items"))
+    above = Window.partitionBy("lang").orderBy(F.desc("level")).rowsBetween(Window.unboundedPreceding, -1)
+    room = most - F.coalesce(F.sum("items").over(above), F.lit(0))
+    shares = levels.select("lang", "level", (room / F.col("items")).alias("share")).where("share > 0")
+    place = F.pmod(F.xxhash64("item"), F.lit(1_000_000)) / 1_000_000
+    return ranked.join(shares, ["lang", "level"]).where(place < F.col("share")).select("item").distinct()
+
+
 def _log_frequencies(counts: DataFrame, languages: list[str], most: int) -> tuple[list[str], np.ndarray]:
-    """The ``most`` frequent items that occur twice or more, with smoothed log frequencies."""
+    """The items that are frequent in some language, with their smoothed log frequencies in all of them."""
     names = [f"n{i}" for i in range(len(languages))]  # a language may be called anything
+    all_items = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     table = (
-        counts.groupBy("item")
+        counts.join(_most_frequent(counts, most // len(languages)), "item", "left_semi")
+        .groupBy("item")
         .pivot("lang", languages)
         .agg(F.sum("n"))
         .toDF("item", *names)
         .na.fill(0)
-        .withColumn("all", sum(F.col(name) for name in names))
-        .where("all > 1")
-        .orderBy(F.desc("all"), "item")
-        .limit(most)
         .toPandas()
     )
     seen = table[names].to_numpy(float).reshape(-1, len(languages)) + 0.5
-    return list(table["item"]), np.log(seen / seen.sum(axis=0)).astype(np.float32)
+    total = np.array([all_items.get(lang, 0) for lang in languages]) + 0.5 * max(len(table), 1)
+    return list(table["item"]), np.log(seen / total).astype(np.float32)
 
 
 def fit(documents: DataFrame, most_words: int = 100_000, most_grams: int = 100_000) -> LanguageModel:
     """Count words and n-grams by language over all rows with text and a language.
 
-    The model keeps the most frequent ones, so its size is fixed.
+    The model's size is fixed: every language has an equal share of ``most_words`` and
+    ``most_grams``, which go to its own most frequent ones.
     """
     usable = documents.where("text is not null and lang is not null").select("lang", "text")
     kind = "lang string, item string, n long"
-    words = usable.mapInPandas(_count_words, kind).groupBy("lang", "item").agg(F.sum("n").alias("n")).persist()
+
+    def summed(parts: DataFrame, label: str) -> DataFrame:
+        return stored(parts.groupBy("lang", "item").agg(F.sum("n").alias("n")), label)
+
+    words = summed(usable.mapInPandas(_count_words, kind), "words")
     languages = sorted(r.lang for r in words.select("lang").distinct().collect())
     if not languages:
         return LanguageModel([], [], np.zeros((0, 0)), [], np.zeros((0, 0)))
     by_word = _log_frequencies(words, languages, most_words)
-    by_gram = _log_frequencies(words.mapInPandas(_count_grams, kind), languages, most_grams)
-    words.unpersist()
+    by_gram = _log_frequencies(summed(words.mapInPandas(_count_grams, kind), "grams"), languages, most_grams)
     return LanguageModel(languages, *by_word, *by_gram)
 
 

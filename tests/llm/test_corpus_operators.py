@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import Counter
 from hashlib import sha256
@@ -319,3 +320,17 @@ def test_numbers_are_no_letters_and_languages_may_have_any_name(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = {r.doc_id: r.lang_pred for r in language.identify(documents, language.fit(documents)).collect()}
     assert (found[0], found[1], found[90], found[91], found[92]) == ("item", "a`b", "und", "und", "item")
+
+
+def test_a_small_language_keeps_its_words_beside_a_large_one(spark):
+    # Made-up languages over the same letters, so that only whole words tell them apart; one has 500 times the text.
+    words = ["".join(w) for w in itertools.product("abcd", repeat=4)]
+    large, small = words[::2], words[1::2]
+    rows = [(i, "large", " ".join(large)) for i in range(1000)] + [(i, "small", " ".join(small)) for i in range(1000, 1002)]
+    documents = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language.fit(documents, most_words=100, most_grams=100)
+    counts = [sum(w in side for w in model.words) for side in (set(large), set(small))]
+    assert all(20 <= n <= 80 for n in counts)
+    whole = language.fit(documents, most_words=1000)
+    asked = spark.createDataFrame([(1, " ".join(large[:9])), (2, " ".join(small[:9]))], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in language.identify(asked, whole).collect()} == {1: "large", 2: "small"}
