@@ -29,6 +29,17 @@ def test_quality_gate_exactly_once_across_restarts(spark, tmp_path):
     assert counts == {("10", 8, 0), ("11", 2, 8)}
 
 
+def _names(folder, start):
+    return [p.name for p in folder.glob(f"{start}*")]
+
+
+def test_small_files_share_a_micro_batch(spark, tmp_path):
+    src, out = _landing(spark, tmp_path), tmp_path / "h"
+    assert len(list((tmp_path / "bronze").rglob("*.parquet"))) > 4
+    SQ.hourly_rule_failures(event_stream(spark, src), str(out / "f"), str(out / "ck"))
+    assert _names(out / "f", "batch=") == ["batch=0"]
+
+
 def test_health_and_hourly_failures_match_batch(spark, tmp_path):
     src = _landing(spark, tmp_path)
     out = str(tmp_path / "h")
