@@ -40,6 +40,20 @@ def test_small_files_share_a_micro_batch(spark, tmp_path):
     assert _names(out / "f", "batch=") == ["batch=0"]
 
 
+def test_streams_with_few_groups_keep_few_state_parts(spark, tmp_path):
+    src = _landing(spark, tmp_path)
+    streams = [SQ.hourly_rule_failures, SQ.hourly_revenue_with_watermark, SQ.health_score]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "30")
+    try:
+        for n, stream in enumerate(streams):
+            stream(event_stream(spark, src), str(tmp_path / f"{n}-out"), str(tmp_path / f"{n}-ck"))
+            assert len(_names(tmp_path / f"{n}-ck" / "state" / "0", "[0-9]")) == 8
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "30"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def test_health_and_hourly_failures_match_batch(spark, tmp_path):
     src = _landing(spark, tmp_path)
     out = str(tmp_path / "h")
