@@ -54,6 +54,16 @@ def test_streams_with_few_groups_keep_few_state_parts(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
+def test_a_month_of_a_batch_opens_only_its_own_files(spark, tmp_path):
+    from lakegate.sources.lake import read_event_files
+
+    _landing(spark, tmp_path)
+    files = [f"file://{p}" for p in (tmp_path / "bronze").rglob("*.parquet")]
+    month = read_event_files(spark, files).where("month = '10'")
+    assert month.count() == FX.events(spark).where("month = '10'").count()
+    assert {f.split("month=")[1][:2] for f in month.inputFiles()} == {"10"}
+
+
 def test_health_and_hourly_failures_match_batch(spark, tmp_path):
     src = _landing(spark, tmp_path)
     out = str(tmp_path / "h")
