@@ -56,6 +56,13 @@ def _read_versions(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], VERSION_SCHEMA)
 
 
+def _write_dates(df: DataFrame, path: str) -> None:
+    """Write one folder per date.  A date's rows are gathered first, so that it gets few files:
+    every later batch has to list them all."""
+    gathered = df.hint("rebalance", F.col("event_date"))
+    gathered.write.mode("overwrite").partitionBy("event_date").parquet(path)
+
+
 def latest_versions(versions: DataFrame) -> DataFrame:
     values = [c for c in GOLD_COLUMNS if c not in GOLD_KEY]
     latest = versions.groupBy(*GOLD_KEY).agg(F.max_by(F.struct(*values), "batch").alias("v"))
@@ -93,9 +100,7 @@ def daily_revenue_stream(spark: SparkSession, silver: DataFrame, out_root: str,
                 batch.select(*GOLD_KEY, "user_id").where(F.col("user_id").isNotNull()).distinct()
                 .join(seen.select(*GOLD_KEY, "user_id"), [*GOLD_KEY, "user_id"], "left_anti")
             )
-            new_pairs.select("category_code", "user_id", "event_date").write.mode("overwrite").partitionBy(
-                "event_date"
-            ).parquet(batch_folder(pairs_root, batch_id))
+            _write_dates(new_pairs.select("category_code", "user_id", "event_date"), batch_folder(pairs_root, batch_id))
             written = spark.read.schema(PAIR_SCHEMA).parquet(batch_folder(pairs_root, batch_id))
             new_users = written.groupBy(*GOLD_KEY).agg(F.count(F.lit(1)).alias("new_users"))
             before = latest_versions(
@@ -113,7 +118,7 @@ def daily_revenue_stream(spark: SparkSession, silver: DataFrame, out_root: str,
                 .alias("unique_users"),
                 F.least(F.when(F.col("year").isNotNull(), F.struct("year", "month")), F.col("folder")).alias("folder"),
             ).select(*GOLD_KEY, *GOLD_MEASURES, F.col("folder.year").alias("year"), F.col("folder.month").alias("month"))
-            out.write.mode("overwrite").partitionBy("event_date").parquet(batch_folder(versions_root, batch_id))
+            _write_dates(out, batch_folder(versions_root, batch_id))
         finally:
             batch.unpersist()
 

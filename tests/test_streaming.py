@@ -64,6 +64,23 @@ def test_a_month_of_a_batch_opens_only_its_own_files(spark, tmp_path):
     assert {f.split("month=")[1][:2] for f in month.inputFiles()} == {"10"}
 
 
+def test_a_date_gets_one_file_of_buyers_per_batch(spark, tmp_path):
+    day = [("2019-10-01 12:00:00 UTC", "purchase", 9, f"c{n}", None, 1.0, n, "x", "2019", "10") for n in range(40)]
+    src, out = str(tmp_path / "silver"), tmp_path / "d"
+    FX.events(spark, day).write.partitionBy("year", "month").parquet(src)
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    previous = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        SR.daily_revenue_stream(spark, event_stream(spark, src), str(out / "r"), str(out / "ck"))
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+    assert len(list((out / "r" / "pairs").rglob("*.parquet"))) == 1
+    assert SR.read_daily_revenue(spark, str(out / "r")).count() == 40
+
+
 def test_health_and_hourly_failures_match_batch(spark, tmp_path):
     src = _landing(spark, tmp_path)
     out = str(tmp_path / "h")
