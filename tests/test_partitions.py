@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from lakegate.sinks import csv_pieces
 from lakegate.sinks.partitions import OPEN_MONTHS, replace_month
 
 from . import fixture as FX
@@ -23,3 +24,10 @@ def test_a_replaced_month_is_not_sorted(spark, tmp_path):
     written = spark.read.parquet(str(tmp_path / "year=2019"))
     assert {r.brand for r in written.select("brand").collect()} == {str(OPEN_MONTHS)}
     assert spark.conf.get(SETTING) == before
+
+
+def test_csv_pieces_are_not_sorted(spark, tmp_path):
+    csv_pieces.write_pieces(_events_noting_open_files(spark), str(tmp_path / "csv"), 3)
+    written = csv_pieces.read_pieces(spark, str(tmp_path / "csv"))
+    assert {r.brand for r in written.select("brand").collect()} == {str(OPEN_MONTHS)}
+    assert written.count() == FX.events(spark).count()
