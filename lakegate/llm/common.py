@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from lakegate.session import work_dir
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+BATCH_ROWS = 1000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -34,6 +36,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return work_dir(spark, label)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs run in this block hand rows to Python at most ``BATCH_ROWS`` at a time.
+
+    Whole texts and their shingle sets are large, and both Spark and Python hold each batch in full.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, min(int(previous), BATCH_ROWS) if int(previous) > 0 else BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written as a table in the shared folder and read back.
 
@@ -41,7 +58,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     recomputation of everything before.
     """
     path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ from itertools import permutations
 from zlib import crc32
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -27,7 +28,7 @@ from lakegate.llm import (
     toxicity,
     training_order,
 )
-from lakegate.llm.common import new_folder
+from lakegate.llm.common import new_folder, stored
 from lakegate.llm.components import connected
 from lakegate.llm.tokens import TokenEncoder, default_vocabulary
 
@@ -141,6 +142,15 @@ def test_exact_duplicates_equal_a_plain_grouping(spark, documents, texts):
     assert exact_dedup.exact_duplicates(empty(spark)).count() == 0
 
 
+def test_storing_hands_few_rows_at_once_to_python(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pd.DataFrame({"rows": [len(batch)]})
+
+    got = [r.rows for r in stored(spark.range(0, 5000, 1, 1).mapInPandas(sizes, "rows long"), "sizes").collect()]
+    assert sum(got) == 5000 and max(got) <= 1000
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (40, 45), (40, 45), (7, 7)]
     got = {r.id: r.component for r in connected(spark.createDataFrame(links, "a long, b long")).collect()}
